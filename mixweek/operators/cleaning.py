@@ -72,7 +72,7 @@ def clean_monthly_indicators(raw: DataFrame) -> DataFrame:
     ``1900/01/00``, or rows without any value) are dropped. Several rows for
     one month average their non-null values.
     """
-    period = F.try_to_date(F.trim(F.col("period")), F.lit("yyyy/MM/dd"))
+    period = F.try_to_date(F.trim(F.col("period")), "yyyy/MM/dd")
     typed = raw.select(period.alias("period"), F.col("cci").cast("double").alias("cci"),
                        F.col("unemployment_rate").cast("double").alias("unemployment_rate"))
     kept = typed.where(F.col("period").isNotNull()
