@@ -92,3 +92,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/mixweek/{job}/{uuid.uuid4().hex}"
+
+
+def pickle_by_value(*modules) -> None:
+    """Send these modules' functions to Python workers by value.
+
+    Grouped-map functions then run on executors whose Python path does not
+    include this package, without shipping files to every node.
+    """
+    from pyspark import cloudpickle
+    for module in modules:
+        if module.__name__ not in _BY_VALUE:
+            cloudpickle.register_pickle_by_value(module)
+            _BY_VALUE.add(module.__name__)
+
+
+_BY_VALUE: set[str] = set()
