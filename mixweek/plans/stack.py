@@ -58,19 +58,31 @@ def advertising_brands(spark: SparkSession, base: str) -> DataFrame:
     return out.distinct()
 
 
-def weekly_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Every source of the stack rolled up to (brand, week) or week, with stack names."""
-    w_sales = sales.weekly_sales(spark, base).select("brand", "week", "sales")
+def weekly_sources(spark: SparkSession, base: str,
+                   given: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every source of the stack rolled up to (brand, week) or week, with stack names.
+
+    ``given`` may hold stored weekly tables to use instead of recomputing
+    them: ``sales`` (brand, week, sales, ...), ``display`` (the display
+    weekly table) and ``search`` (the search weekly table).
+    """
+    given = given or {}
+    w_sales = given["sales"] if "sales" in given else sales.weekly_sales(spark, base)
+    w_sales = w_sales.select("brand", "week", "sales")
     w_months = calendar.monthly_to_weekly(spark, base).select("week", "cci")
     w_events = calendar.event_weeks(spark, base)
     w_comp = feeds.competitor_weekly(spark, base).select("brand", "week", "comp_media_spend")
     w_grp = feeds.national_grp(spark, base)
-    w_search = feeds.search_weekly(load(spark, base, "search_delivery")).select(
+    search_weekly = given["search"] if "search" in given else \
+        feeds.search_weekly(load(spark, base, "search_delivery"))
+    w_search = search_weekly.select(
         "brand", "week", F.col("search_clicks").alias("paid_search"),
         F.col("always_on_clicks").alias("search_always_on_clicks"),
         F.col("website_clicks").alias("search_website_clicks"),
         F.col("branding_clicks").alias("search_branding_clicks"))
-    w_display = feeds.display_weekly(load(spark, base, "display_delivery")).select(
+    display_weekly = given["display"] if "display" in given else \
+        feeds.display_weekly(load(spark, base, "display_delivery"))
+    w_display = display_weekly.select(
         "brand", "week", "display_impressions",
         F.col("always_on_impressions").alias("display_always_on_impressions"),
         F.col("website_impressions").alias("display_website_impressions"),
@@ -84,14 +96,14 @@ def weekly_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
             "messaging": w_msg}
 
 
-def weekly_stack(spark: SparkSession, base: str) -> DataFrame:
+def weekly_stack(spark: SparkSession, base: str, given: dict[str, DataFrame] | None = None) -> DataFrame:
     """The modelling table: every advertising brand × the 208 weeks of the span.
 
     Week-only calendar tables are broadcast (their size is fixed by the
     span); brand-week sources are joined on both keys, zero-filled where a
     source has no row.
     """
-    src = weekly_sources(spark, base)
+    src = weekly_sources(spark, base, given)
     grid = reshape.spine(advertising_brands(spark, base), ["brand"])
     frames = [src["sales"], src["monthly"], src["events"], src["competitor"], src["ratings"],
               src["search"], src["display"], src["social"], src["messaging"]]
