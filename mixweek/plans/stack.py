@@ -31,22 +31,23 @@ STACK_COLUMNS = [
     "facebook_holiday_impressions", "facebook_other_impressions", "wechat",
 ]
 
-# Value standing in for a source with no row in a week; cci stays null.
-FILL = {
-    "sales": F.lit(0).cast("decimal(28,2)"),
-    "comp_media_spend": F.lit(0).cast("decimal(28,2)"),
-    "national_tv_grp": F.lit(0.0), "magazine_grp": F.lit(0.0),
-    "paid_search": F.lit(0).cast("bigint"), "search_always_on_clicks": F.lit(0).cast("bigint"),
-    "search_website_clicks": F.lit(0).cast("bigint"), "search_branding_clicks": F.lit(0).cast("bigint"),
-    "display_impressions": F.lit(0).cast("bigint"),
-    "display_always_on_impressions": F.lit(0).cast("bigint"),
-    "display_website_impressions": F.lit(0).cast("bigint"),
-    "display_branding_impressions": F.lit(0).cast("bigint"),
-    "display_holiday_impressions": F.lit(0).cast("bigint"),
-    "facebook_impressions": F.lit(0.0), "facebook_branding_impressions": F.lit(0.0),
-    "facebook_holiday_impressions": F.lit(0.0), "facebook_other_impressions": F.lit(0.0),
-    "wechat": F.lit(0).cast("bigint"),
-}
+def fill_values() -> dict:
+    """Value standing in for a source with no row in a week; cci stays null."""
+    return {
+        "sales": F.lit(0).cast("decimal(28,2)"),
+        "comp_media_spend": F.lit(0).cast("decimal(28,2)"),
+        "national_tv_grp": F.lit(0.0), "magazine_grp": F.lit(0.0),
+        "paid_search": F.lit(0).cast("bigint"), "search_always_on_clicks": F.lit(0).cast("bigint"),
+        "search_website_clicks": F.lit(0).cast("bigint"), "search_branding_clicks": F.lit(0).cast("bigint"),
+        "display_impressions": F.lit(0).cast("bigint"),
+        "display_always_on_impressions": F.lit(0).cast("bigint"),
+        "display_website_impressions": F.lit(0).cast("bigint"),
+        "display_branding_impressions": F.lit(0).cast("bigint"),
+        "display_holiday_impressions": F.lit(0).cast("bigint"),
+        "facebook_impressions": F.lit(0.0), "facebook_branding_impressions": F.lit(0.0),
+        "facebook_holiday_impressions": F.lit(0.0), "facebook_other_impressions": F.lit(0.0),
+        "wechat": F.lit(0).cast("bigint"),
+    }
 
 
 def advertising_brands(spark: SparkSession, base: str) -> DataFrame:
@@ -107,7 +108,7 @@ def weekly_stack(spark: SparkSession, base: str, given: dict[str, DataFrame] | N
     grid = reshape.spine(advertising_brands(spark, base), ["brand"])
     frames = [src["sales"], src["monthly"], src["events"], src["competitor"], src["ratings"],
               src["search"], src["display"], src["social"], src["messaging"]]
-    out = reshape.stack(grid, frames, ["brand", "week"], "left", FILL, broadcast=[1, 2])
+    out = reshape.stack(grid, frames, ["brand", "week"], "left", fill_values(), broadcast=[1, 2])
     return out.select(*STACK_COLUMNS)
 
 

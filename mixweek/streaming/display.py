@@ -19,7 +19,7 @@ from mixweek.plans.feeds import DISPLAY_COLUMNS, display_rollup_by_delivery
 from mixweek.sources.tables import conform, schema_of
 from mixweek.streaming.tables import VersionedTable
 
-STORED_SCHEMA = StructType.fromDDL(
+STORED_DDL = (
     "brand STRING, week DATE, display_impressions BIGINT, always_on_impressions BIGINT, "
     "website_impressions BIGINT, branding_impressions BIGINT, holiday_impressions BIGINT, "
     "delivery_id BIGINT, received_at TIMESTAMP")
@@ -29,13 +29,13 @@ MEASURES = ["display_impressions", "always_on_impressions", "website_impressions
 
 def merge_deliveries(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Combine stored weeks with per-delivery rollups of newly arrived rows."""
-    both = stored.unionByName(arriving.select(*STORED_SCHEMA.fieldNames()))
+    both = stored.unionByName(arriving.select(*StructType.fromDDL(STORED_DDL).fieldNames()))
     per = both.groupBy("brand", "week", "delivery_id", "received_at").agg(
         *[F.sum(m).alias(m) for m in MEASURES])
     order = F.struct("received_at", "delivery_id")
     latest = per.groupBy("brand", "week").agg(F.max(order).alias("_pick"))
     return per.join(latest, ["brand", "week"]).where(order == F.col("_pick")) \
-        .select(*STORED_SCHEMA.fieldNames())
+        .select(*StructType.fromDDL(STORED_DDL).fieldNames())
 
 
 def stream_display(spark: SparkSession, source_dir: str, root: str,
@@ -46,7 +46,7 @@ def stream_display(spark: SparkSession, source_dir: str, root: str,
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     rows = reader.parquet(source_dir)
-    table = VersionedTable(spark, f"{root}/display_weekly", STORED_SCHEMA)
+    table = VersionedTable(spark, f"{root}/display_weekly", StructType.fromDDL(STORED_DDL))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.last_batch():

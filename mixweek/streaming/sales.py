@@ -30,14 +30,14 @@ from mixweek.sources.files import materialize
 from mixweek.sources.tables import conform, schema_of
 from mixweek.streaming.tables import AppendLog, VersionedTable
 
-WEEKLY_SCHEMA = StructType.fromDDL("brand STRING, week DATE, sales DECIMAL(28,2), lines BIGINT")
-SEEN_SCHEMA = StructType.fromDDL("row_id BIGINT")
-REJECT_SCHEMA = StructType.fromDDL(
+WEEKLY_DDL = ("brand STRING, week DATE, sales DECIMAL(28,2), lines BIGINT")
+SEEN_DDL = ("row_id BIGINT")
+REJECT_DDL = (
     "row_id BIGINT, reason STRING, order_id STRING, brand STRING, order_date DATE, "
     "sales DECIMAL(18,2), ingested_at TIMESTAMP")
-LATE_SCHEMA = StructType.fromDDL(
+LATE_DDL = (
     "row_id BIGINT, brand STRING, week DATE, order_date DATE, sales DECIMAL(18,2), ingested_at TIMESTAMP")
-PENDING_SCHEMA = StructType.fromDDL(
+PENDING_DDL = (
     "brand STRING, week DATE, sales DECIMAL(28,2), lines BIGINT, closes_at TIMESTAMP")
 
 
@@ -62,9 +62,9 @@ class WeeklySalesLoader:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.weekly = VersionedTable(spark, f"{root}/sales_weekly", WEEKLY_SCHEMA)
-        self.seen = AppendLog(spark, f"{root}/seen_row_ids", SEEN_SCHEMA)
-        self.rejects = AppendLog(spark, f"{root}/order_lines_rejects", REJECT_SCHEMA)
+        self.weekly = VersionedTable(spark, f"{root}/sales_weekly", StructType.fromDDL(WEEKLY_DDL))
+        self.seen = AppendLog(spark, f"{root}/seen_row_ids", StructType.fromDDL(SEEN_DDL))
+        self.rejects = AppendLog(spark, f"{root}/order_lines_rejects", StructType.fromDDL(REJECT_DDL))
 
     def apply(self, batch: DataFrame, batch_id: int, meta: dict | None = None) -> bool:
         """Apply one batch; returns False when it was applied before."""
@@ -153,7 +153,7 @@ def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
     weekly = (lines.where(cleaning.is_valid_line()).dropDuplicates(["row_id"])
               .groupBy("brand", week_start("order_date").alias("week"))
               .agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")))
-    table = VersionedTable(spark, f"{root}/sales_weekly", WEEKLY_SCHEMA)
+    table = VersionedTable(spark, f"{root}/sales_weekly", StructType.fromDDL(WEEKLY_DDL))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if batch_id <= table.last_batch():
@@ -191,10 +191,10 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
     open weeks when the source is exhausted.
     """
     lines = order_line_stream(spark, source_dir, max_files)
-    closed = AppendLog(spark, f"{root}/sales_weekly_closed", WEEKLY_SCHEMA)
-    late = AppendLog(spark, f"{root}/late_lines", LATE_SCHEMA)
-    seen = AppendLog(spark, f"{root}/seen_row_ids", SEEN_SCHEMA)
-    pending = VersionedTable(spark, f"{root}/pending_weeks", PENDING_SCHEMA)
+    closed = AppendLog(spark, f"{root}/sales_weekly_closed", StructType.fromDDL(WEEKLY_DDL))
+    late = AppendLog(spark, f"{root}/late_lines", StructType.fromDDL(LATE_DDL))
+    seen = AppendLog(spark, f"{root}/seen_row_ids", StructType.fromDDL(SEEN_DDL))
+    pending = VersionedTable(spark, f"{root}/pending_weeks", StructType.fromDDL(PENDING_DDL))
 
     def with_week(df: DataFrame) -> DataFrame:
         valid = df.where(cleaning.is_valid_line()).dropDuplicates(["row_id"])
@@ -204,7 +204,7 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
 
     def close_weeks(batch_id: int, table: DataFrame, horizon) -> None:
         due = table.where(F.col("closes_at") <= F.lit(horizon)) if horizon is not None else table
-        closed.write(due.select(*WEEKLY_SCHEMA.fieldNames()), batch_id)
+        closed.write(due.select(*StructType.fromDDL(WEEKLY_DDL).fieldNames()), batch_id)
         rest = table.where(F.col("closes_at") > F.lit(horizon)) if horizon is not None else table.limit(0)
         return rest
 
@@ -216,7 +216,7 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
         try:
             rows = with_week(batch)
             on_time = F.col("ingested_at") < F.col("closes_at")
-            late.write(rows.where(~on_time).select(*LATE_SCHEMA.fieldNames()), batch_id)
+            late.write(rows.where(~on_time).select(*StructType.fromDDL(LATE_DDL).fieldNames()), batch_id)
             fresh = rows.where(on_time).join(seen.read(last), "row_id", "left_anti")
             seen.write(fresh.select("row_id"), batch_id)
             delta = fresh.groupBy("brand", "week", "closes_at").agg(
@@ -238,8 +238,8 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
     if input_complete:
         # The source is exhausted: no line can still reach an open week.
         path = f"{root}/sales_weekly_closed_at_end"
-        materialize(pending.read().select(*WEEKLY_SCHEMA.fieldNames()), path)
-        emitted = emitted.unionByName(spark.read.schema(WEEKLY_SCHEMA).parquet(path))
+        materialize(pending.read().select(*StructType.fromDDL(WEEKLY_DDL).fieldNames()), path)
+        emitted = emitted.unionByName(spark.read.schema(StructType.fromDDL(WEEKLY_DDL)).parquet(path))
     return emitted
 
 
