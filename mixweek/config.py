@@ -108,3 +108,17 @@ def pickle_by_value(*modules) -> None:
 
 
 _BY_VALUE: set[str] = set()
+
+
+def cut_lineage(df, name: str = "table"):
+    """Store ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used where one small intermediate (the weekly stack, a model fit) feeds
+    several branches of a plan: it is computed once, written once as
+    Parquet, and a lost executor re-reads it instead of recomputing the
+    feeds behind it. (``Dataset.checkpoint`` would compute the plan twice.)
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, 'stage')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

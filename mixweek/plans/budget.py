@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mixweek.config import CHANNEL_ALPHA, CHANNEL_TERMS, new_work_dir
 from mixweek.functions.numbers import safe_ratio
 from mixweek.operators import planning
-from mixweek.plans import model, stack
+from mixweek.plans import model
 from mixweek.plans.media import lookup
 from mixweek.sources import load, materialize
 
@@ -37,8 +37,7 @@ def curves_of(contrib: DataFrame, spend: DataFrame, year: int = PLAN_YEAR) -> Da
 
 def model_parts(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Weekly contributions and fitted sales of the per-brand model."""
-    st = stack.weekly_stack(spark, base)
-    fitted = model.fit(st)
+    st, fitted = model.stack_and_fit(spark, base)
     return model.weekly_contributions_of(st, fitted), model.actual_vs_model_of(st, fitted)
 
 

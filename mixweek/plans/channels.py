@@ -14,7 +14,7 @@ from mixweek.config import CHANNEL_TERMS, new_work_dir
 from mixweek.functions.dates import in_span
 from mixweek.functions.numbers import safe_ratio
 from mixweek.operators import attribution
-from mixweek.plans import model, stack
+from mixweek.plans import model
 from mixweek.plans.media import lookup
 from mixweek.sources import load, materialize
 
@@ -170,8 +170,7 @@ def channel_report_of(contrib: DataFrame, spend: DataFrame, fitted_brands: DataF
 
 
 def channel_report_frame(spark: SparkSession, base: str) -> DataFrame:
-    st = stack.weekly_stack(spark, base)
-    fitted = model.fit(st)
+    st, fitted = model.stack_and_fit(spark, base)
     contrib = model.weekly_contributions_of(st, fitted)
     brands = fitted.select("brand").distinct()
     return channel_report_of(contrib, load(spark, base, "media_spend"), brands)

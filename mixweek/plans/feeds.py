@@ -164,18 +164,18 @@ def display_rollup_by_delivery(display: DataFrame) -> DataFrame:
                              extra=[F.max("received_at").alias("received_at")])
 
 
+DISPLAY_MEASURES = ["display_impressions", "always_on_impressions", "website_impressions",
+                    "branding_impressions", "holiday_impressions"]
+
+
 def display_weekly(display: DataFrame) -> DataFrame:
     """Weekly display table: each week from the brand's latest delivery covering it.
 
     Rolling up per delivery first shrinks the detail to one row per
-    delivery and week before choosing, so choosing never moves detail rows.
+    delivery and week; choosing the latest is then one more aggregation.
     """
     per = display_rollup_by_delivery(display)
-    order = F.struct("received_at", "delivery_id")
-    latest = per.groupBy("brand", "week").agg(F.max(order).alias("_pick"))
-    chosen = per.join(latest, ["brand", "week"]).where(
-        F.struct("received_at", "delivery_id") == F.col("_pick"))
-    return chosen.select(*DISPLAY_COLUMNS)
+    return refresh.pick_latest(per, ["brand"], "week", DISPLAY_MEASURES).select(*DISPLAY_COLUMNS)
 
 
 def display_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -189,9 +189,7 @@ def display_refresh(spark: SparkSession, base: str) -> DataFrame:
     materialize(display_rollup_by_delivery(display), f"{out}/display_by_delivery")
     per = spark.read.parquet(f"{out}/display_by_delivery")
     materialize(refresh.overlap(per, ["brand"], "week"), f"{out}/display_overlap_weeks")
-    order = F.struct("received_at", "delivery_id")
-    latest = per.groupBy("brand", "week").agg(F.max(order).alias("_pick"))
-    weekly = per.join(latest, ["brand", "week"]).where(order == F.col("_pick")).select(*DISPLAY_COLUMNS)
+    weekly = refresh.pick_latest(per, ["brand"], "week", DISPLAY_MEASURES).select(*DISPLAY_COLUMNS)
     materialize(weekly, f"{out}/display_weekly")
     return spark.read.parquet(f"{out}/display_weekly")
 
@@ -200,12 +198,13 @@ SEARCH_COLUMNS = ["brand", "week", "search_impressions", "search_clicks", "alway
                   "website_clicks", "branding_clicks"]
 
 
-def search_weekly_of(detail: DataFrame) -> DataFrame:
+def search_weekly_of(detail: DataFrame, by: tuple = (), extra: tuple = ()) -> DataFrame:
     """Weekly search impressions, clicks and click buckets from surviving detail rows."""
     key = name_key("campaign_name")
     zero = F.lit(0).cast("bigint")
     clicks = F.coalesce(F.col("clicks"), zero)
-    return detail.groupBy("brand", F.col("date_id").alias("week")).agg(
+    return detail.groupBy("brand", F.col("date_id").alias("week"), *by).agg(
+        *extra,
         F.sum(F.coalesce(F.col("impressions"), zero)).alias("search_impressions"),
         F.sum(clicks).alias("search_clicks"),
         F.sum(F.when(in_names(key, SEARCH_ALWAYS_ON), clicks).otherwise(zero)).alias("always_on_clicks"),
@@ -214,8 +213,15 @@ def search_weekly_of(detail: DataFrame) -> DataFrame:
 
 
 def search_weekly(search: DataFrame) -> DataFrame:
-    """Weekly search table after replacing redelivered weeks whole."""
-    return search_weekly_of(refresh.keep_latest(search, ["brand"], "date_id"))
+    """Weekly search table after replacing redelivered weeks whole.
+
+    Every surviving row of a week comes from one delivery, so rolling up
+    per delivery and then taking the latest delivery's row per week equals
+    rolling up the surviving detail, without joining detail rows back.
+    """
+    measures = SEARCH_COLUMNS[2:]
+    per = search_weekly_of(search, ("delivery_id",), (F.max("received_at").alias("received_at"),))
+    return refresh.pick_latest(per, ["brand"], "week", measures).select(*SEARCH_COLUMNS)
 
 
 def search_refresh(spark: SparkSession, base: str) -> DataFrame:

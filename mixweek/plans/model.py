@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import new_work_dir
+from mixweek.config import cut_lineage, new_work_dir
 from mixweek.operators import regression
 from mixweek.plans import media, stack
 from mixweek.sources import materialize, write_csv
@@ -57,26 +57,27 @@ def actual_vs_model_of(st: DataFrame, fitted: DataFrame) -> DataFrame:
     return regression.predictions(model_input(st), fitted, ["brand"], "week", "sales", TERMS)
 
 
-def _stack_and_fit(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    st = stack.weekly_stack(spark, base)
-    return st, fit(st)
+def stack_and_fit(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The weekly stack and its fit, each computed once and checkpointed."""
+    st = cut_lineage(stack.weekly_stack(spark, base))
+    return st, cut_lineage(fit(st))
 
 
 def model_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """Coefficients of the weekly sales regression per brand."""
-    _, fitted = _stack_and_fit(spark, base)
+    _, fitted = stack_and_fit(spark, base)
     return coefficients(fitted)
 
 
 def weekly_contributions(spark: SparkSession, base: str) -> DataFrame:
     """Each brand's fitted weekly sales decomposed by model term (long form)."""
-    st, fitted = _stack_and_fit(spark, base)
+    st, fitted = stack_and_fit(spark, base)
     return weekly_contributions_of(st, fitted)
 
 
 def actual_vs_model(spark: SparkSession, base: str) -> DataFrame:
     """Actual weekly sales beside the model's fitted sales, per brand."""
-    st, fitted = _stack_and_fit(spark, base)
+    st, fitted = stack_and_fit(spark, base)
     return actual_vs_model_of(st, fitted)
 
 
@@ -87,13 +88,13 @@ def mape_by_brand(spark: SparkSession, base: str) -> DataFrame:
 
 def coefficient_inference(spark: SparkSession, base: str) -> DataFrame:
     """Coefficients with standard errors, t statistics and p-values per brand."""
-    _, fitted = _stack_and_fit(spark, base)
+    _, fitted = stack_and_fit(spark, base)
     return fitted.select("brand", "term", "estimate", "std_error", "t_value", "p_value")
 
 
 def fit_quality(spark: SparkSession, base: str) -> DataFrame:
     """R², adjusted R², residual error, F statistic and residual quartiles per brand."""
-    st, fitted = _stack_and_fit(spark, base)
+    st, fitted = stack_and_fit(spark, base)
     return regression.fit_statistics(actual_vs_model_of(st, fitted), fitted, ["brand"], "sales")
 
 
@@ -105,7 +106,7 @@ def model_ladder(spark: SparkSession, base: str) -> DataFrame:
     models = {1: BASE_TERMS}
     for i, term in enumerate(LADDER_ADDITIONS, start=2):
         models[i] = models[i - 1] + [term]
-    st = stack.weekly_stack(spark, base)
+    st = cut_lineage(stack.weekly_stack(spark, base))
     fitted = regression.fit_models(model_input(st), ["brand"], "sales", models)
     per = fitted.where(F.col("position") == 0)
     n = F.col("n_weeks").cast("double")
@@ -117,9 +118,9 @@ def model_ladder(spark: SparkSession, base: str) -> DataFrame:
 
 def holdout_forecast(spark: SparkSession, base: str, start: _dt.date = HOLDOUT_START) -> DataFrame:
     """Fit on weeks before ``start`` and predict the complete weeks from ``start`` on."""
-    st = stack.weekly_stack(spark, base)
+    st = cut_lineage(stack.weekly_stack(spark, base))
     train = st.where(F.col("week") < F.lit(start))
-    fitted = regression.fit_models(model_input(train), ["brand"], "sales", {1: TERMS})
+    fitted = cut_lineage(regression.fit_models(model_input(train), ["brand"], "sales", {1: TERMS}))
     usable = fitted.where(F.col("n_weeks") > 0)
     test = st.where(F.col("week") >= F.lit(start))
     return regression.predictions(model_input(test), usable, ["brand"], "week", "sales", TERMS)
