@@ -42,6 +42,7 @@ def model_parts(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def response_curves(spark: SparkSession, base: str) -> DataFrame:
+    """Per brand and channel: 2017 spend s0, 2017 model contribution r0 and power alpha."""
     contrib, _ = model_parts(spark, base)
     return curves_of(contrib, load(spark, base, "media_spend"))
 
