@@ -5,8 +5,13 @@ Order lines arrive in load batches; a reloaded batch repeats lines exactly
 that cannot be placed in a week (no date, no amount or no brand) and unifies
 spelling variants of the geographic text columns.
 
-Deduplication is a ``dropDuplicates`` on ``row_id``: Spark aggregates copies
-map-side before the shuffle, so even a row id copied into a third of all
+Reloaded copies are exact (rows equal in ``row_id`` are equal in every
+column), so deduplication is a ``distinct()`` over ``row_id`` and the
+columns a job needs. Grouping by those columns runs as a hash aggregate
+(``dropDuplicates`` would aggregate ``first()`` of string columns, which
+Spark can only do with a sort aggregate over the whole fact table), the
+projection lets Catalyst read only those columns, and partial aggregation
+collapses copies map-side, so even a row id copied into a third of all
 rows sends one row per map task, not all its copies, to one reducer.
 """
 
@@ -39,28 +44,37 @@ def is_valid_line() -> Column:
 
 def unify_text(df: DataFrame) -> DataFrame:
     """Give case and spacing variants of the text columns one spelling."""
-    return df.withColumns({
+    rules = {
         "state": title_words("state"),
         "city": title_words("city"),
         "region": canonical_member("region", REGIONS),
         "customer_name": squish("customer_name"),
         "country": F.trim("country"),
-    })
+    }
+    return df.withColumns({c: rule for c, rule in rules.items() if c in df.columns})
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def one_per_row_id(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``row_id`` keeping ``columns`` (all order-line columns by default)."""
+    keep = ORDER_LINE_COLUMNS if columns is None else \
+        ["row_id", *[c for c in ORDER_LINE_COLUMNS if c in columns and c != "row_id"]]
+    return df.select(*keep).distinct()
+
+
+def clean_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid lines, one per ``row_id``, with unified text columns.
 
-    Filtering before deduplication lets the filter reach the Parquet scan
-    and shrinks the shuffle.
+    ``columns`` limits the output to what a job reads (``row_id`` is always
+    kept). Filtering before deduplication lets the filter reach the Parquet
+    scan and shrinks the shuffle.
     """
-    valid = raw.where(is_valid_line())
-    return unify_text(valid.dropDuplicates(["row_id"])).select(*ORDER_LINE_COLUMNS)
+    return unify_text(one_per_row_id(raw.where(is_valid_line()), columns))
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Quarantined lines, one per ``row_id``, with the reason."""
-    bad = raw.where(~is_valid_line()).dropDuplicates(["row_id"])
+    bad = one_per_row_id(raw.where(~is_valid_line()),
+                         ["order_id", "brand", "order_date", "sales", "ingested_at"])
     return bad.select("row_id", reject_reason().alias("reason"), "order_id", "brand",
                       "order_date", "sales", "ingested_at")
 

@@ -26,14 +26,19 @@ DEFAULT_CUTOFF = _dt.datetime(2017, 12, 31, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 # ---------------------------------------------------------------- lazy plans
 
-def clean_order_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Valid order lines, one per row id, with unified text columns."""
-    return cleaning.clean_lines(load(spark, base, "order_lines"))
+def clean_order_lines(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid order lines, one per row id, with unified text columns.
+
+    ``columns`` names the columns a job reads; deduplicating only those
+    keeps the scan and the shuffle narrow.
+    """
+    return cleaning.clean_lines(load(spark, base, "order_lines"), columns)
 
 
 def weekly_sales(spark: SparkSession, base: str) -> DataFrame:
     """Weekly sales per brand: exact sum of sales and count of clean lines."""
-    return periods.weekly_total(clean_order_lines(spark, base), "order_date", "sales", ["brand"])
+    lines = clean_order_lines(spark, base, ["brand", "order_date", "sales"])
+    return periods.weekly_total(lines, "order_date", "sales", ["brand"])
 
 
 # ---------------------------------------------------------------- stored tables
@@ -101,7 +106,7 @@ def best_quarter(spark: SparkSession, base: str) -> DataFrame:
 
 def late_sales_by_week(spark: SparkSession, base: str, late_after_days: int = 7) -> DataFrame:
     """Per brand and week, how much of the sales loaded a week or more late."""
-    lines = clean_order_lines(spark, base)
+    lines = clean_order_lines(spark, base, ["brand", "order_date", "sales", "ingested_at"])
     due = F.unix_date(F.col("order_date")).cast("bigint") + late_after_days
     late = F.unix_micros(F.col("ingested_at")) >= due * 86_400_000_000
     out = lines.groupBy("brand", week_start("order_date").alias("week")).agg(
@@ -114,7 +119,7 @@ def late_sales_by_week(spark: SparkSession, base: str, late_after_days: int = 7)
 
 def weekly_sales_as_of(spark: SparkSession, base: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Weekly sales as known at a load cutoff, and the later revision."""
-    lines = clean_order_lines(spark, base)
+    lines = clean_order_lines(spark, base, ["brand", "order_date", "sales", "ingested_at"])
     known = F.col("ingested_at") < F.lit(cutoff)
     out = lines.groupBy("brand", week_start("order_date").alias("week")).agg(
         F.coalesce(F.sum(F.when(known, F.col("sales"))), F.lit(0).cast("decimal(28,2)")).alias("sales_as_of"),
@@ -129,7 +134,7 @@ def distinct_customers_weekly_approx(spark: SparkSession, base: str, rsd: float
     no shuffle of customer ids; ``rsd=0.01`` keeps estimates well inside a
     5% relative error.
     """
-    lines = clean_order_lines(spark, base)
+    lines = clean_order_lines(spark, base, ["brand", "order_date", "customer_id"])
     return lines.groupBy("brand", week_start("order_date").alias("week")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"),
         F.count(F.lit(1)).alias("lines"))
@@ -137,7 +142,7 @@ def distinct_customers_weekly_approx(spark: SparkSession, base: str, rsd: float
 
 def line_sales_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of line sales per brand and year (rank error 1/accuracy)."""
-    lines = clean_order_lines(spark, base)
+    lines = clean_order_lines(spark, base, ["brand", "order_date", "sales"])
     q = F.percentile_approx(F.col("sales"), [0.5, 0.9], accuracy)
     out = lines.groupBy("brand", F.year("order_date").alias("year")).agg(
         F.count(F.lit(1)).alias("n_lines"), q.alias("_q"))
@@ -149,7 +154,8 @@ def line_sales_quantiles_approx(spark: SparkSession, base: str, accuracy: int =
 
 def region_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Monthly sales per brand with one column per region; empty cells null."""
-    lines = clean_order_lines(spark, base).withColumn("month", month_start("order_date"))
+    lines = clean_order_lines(spark, base, ["brand", "order_date", "region", "sales"]) \
+        .withColumn("month", month_start("order_date"))
     names = [f"{r.lower()}_sales" for r in REGIONS]
     return reports.pivot_sum(lines, ["brand", "month"], "region", REGIONS, "sales", names)
 
@@ -163,7 +169,7 @@ def region_month_long(spark: SparkSession, base: str) -> DataFrame:
 
 def yearly_trend(spark: SparkSession, base: str) -> DataFrame:
     """Order lines, distinct orders and sales per brand and year of order."""
-    lines = clean_order_lines(spark, base)
+    lines = clean_order_lines(spark, base, ["brand", "order_date", "order_id", "sales"])
     return lines.groupBy("brand", F.year("order_date").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
         F.sum("sales").alias("sales"))
@@ -175,7 +181,7 @@ def metric_by_dimension(spark: SparkSession, base: str) -> DataFrame:
     Average order value divides by lines (as the report does) and, in a
     second column, by distinct orders.
     """
-    lines = clean_order_lines(spark, base)
+    lines = clean_order_lines(spark, base, ["order_date", "region", "category", "order_id", "sales"])
     views = {"year": F.year("order_date"), "region": F.col("region"), "category": F.col("category")}
     out = reports.multi_view(lines, views, [
         F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("_lines"),
@@ -187,24 +193,27 @@ def metric_by_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_by_state(spark: SparkSession, base: str) -> DataFrame:
     """Sales and lines per clean state, the data behind the sales map."""
-    return reports.sales_summary(clean_order_lines(spark, base), ["state"])
+    return reports.sales_summary(clean_order_lines(spark, base, ["state", "sales"]), ["state"])
 
 
 def category_summary(spark: SparkSession, base: str) -> DataFrame:
     """Sales and lines per brand, category and sub-category."""
-    return reports.sales_summary(clean_order_lines(spark, base), ["brand", "category", "sub_category"])
+    lines = clean_order_lines(spark, base, ["brand", "category", "sub_category", "sales"])
+    return reports.sales_summary(lines, ["brand", "category", "sub_category"])
 
 
 def subcategory_rank(spark: SparkSession, base: str) -> DataFrame:
     """Sub-categories ranked by sales within their category."""
-    summary = clean_order_lines(spark, base).groupBy("category", "sub_category").agg(
+    summary = clean_order_lines(spark, base, ["category", "sub_category", "sales"]).groupBy(
+        "category", "sub_category").agg(
         F.sum("sales").alias("sales"))
     return periods.rank_within(summary, ["category"],
                                [F.col("sales").desc(), F.col("sub_category").asc_nulls_last()])
 
 
 def _product_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.sales_summary(clean_order_lines(spark, base), ["brand", "product_name"])
+    lines = clean_order_lines(spark, base, ["brand", "product_name", "sales"])
+    return reports.sales_summary(lines, ["brand", "product_name"])
 
 
 def top_products_sales(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -138,7 +138,7 @@ def weekly_stack_inner(spark: SparkSession, base: str) -> DataFrame:
 
 def stack_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Weeks with data out of 208, per advertising brand and source."""
-    parts = [sales.clean_order_lines(spark, base)
+    parts = [sales.clean_order_lines(spark, base, ["brand", "order_date"])
              .select("brand", week_start("order_date").alias("week"), F.lit("sales").alias("source"))]
     for table, col in FEED_DATE.items():
         parts.append(load(spark, base, table).where(is_monday(col))
