@@ -67,3 +67,20 @@ def calendar(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
     return days.select("day", week_start("day").alias("week"), month_start("day").alias("month"))
+
+
+def to_day(c: Column | str, pattern: str) -> Column:
+    """Date from text in one explicit pattern (``M/d/yyyy``, ``yyyy/MM/dd``, ...); null if unreadable."""
+    return F.try_to_date(_col(c), pattern)
+
+
+def date_parts(df: DataFrame, c: str, prefix: str | None = None) -> DataFrame:
+    """Add year, year as text, quarter, ``Qn`` label and the day of a date column."""
+    p = prefix or c
+    return df.withColumns({
+        f"{p}_year": F.year(c),
+        f"{p}_year_text": F.year(c).cast("string"),
+        f"{p}_quarter": F.quarter(c),
+        f"{p}_quarter_label": quarter_label(c),
+        f"{p}_day": F.to_date(F.col(c)),
+    })

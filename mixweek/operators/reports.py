@@ -82,3 +82,19 @@ def to_long(df: DataFrame, ids: Sequence[str], values: Mapping[str, str],
     """
     renamed = df.select(*ids, *[F.col(c).alias(label) for c, label in values.items()])
     return renamed.unpivot(list(ids), list(values.values()), variable_as, value_as)
+
+
+def sort_manual(df: DataFrame, column: str, order: Sequence[str], position_as: str = "position") -> DataFrame:
+    """Order rows by a given list of members; unlisted members come last, by value.
+
+    Adds ``position_as`` (1-based place in the list, null when unlisted) so
+    the order survives later steps that do not keep row order.
+    """
+    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(column))
+    out = df.withColumn(position_as, F.when(pos > 0, pos.cast("int")))
+    return out.orderBy(F.col(position_as).asc_nulls_last(), F.col(column).asc_nulls_last())
+
+
+def first_row(df: DataFrame, order: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per series, ``values`` taken from the row with the smallest ``order``."""
+    return df.groupBy(*keys).agg(*[F.min_by(v, order).alias(v) for v in values])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixweek.config import SPAN_END, SPAN_START
-from mixweek.functions.dates import in_span, month_start, week_end, week_start, weeks
+from mixweek.functions.dates import calendar, in_span, month_start, week_end, week_start, weeks
 from mixweek.functions.numbers import round_half_away
 from mixweek.operators import cleaning
 from mixweek.sources import load
@@ -38,19 +38,31 @@ def flag_dates(df: DataFrame, week: str, flags: dict[str, list[_dt.date]]) -> Da
                            for name, dates in flags.items()})
 
 
-def event_weeks_of(spark: SparkSession, event_days: DataFrame) -> DataFrame:
+def event_weeks_of(spark: SparkSession, event_days: DataFrame, mode: str = "max") -> DataFrame:
     """Flag each week of the span for sales events and holidays.
 
-    An event week takes the largest flag of its days, so a week whose
-    weekend holds an event appears once, flagged, however many of its days
-    are listed (repeated days change nothing).
+    ``mode='max'``: an event week takes the largest flag of its days, so a
+    week whose weekend holds an event appears once, flagged, however many
+    of its days are listed (repeated days change nothing).
+    ``mode='distinct'``: the literal distinct (week, flag) pairs of a daily
+    calendar, where a partly covered week appears twice, flagged 0 and 1.
     """
-    # One row per Monday inside the span: at most 208 rows, safe to broadcast.
-    flagged = (event_days.where(in_span(week_start("day")))
-               .groupBy(week_start("day").alias("week"))
-               .agg(F.max("sales_event").alias("sales_event")))
-    out = weeks(spark).join(F.broadcast(flagged), "week", "left")
-    out = out.select("week", F.coalesce("sales_event", F.lit(0)).cast("int").alias("sales_event"))
+    if mode == "distinct":
+        days = calendar(spark, SPAN_START, SPAN_END + _dt.timedelta(days=6))
+        # The daily calendar of the span: 1,456 rows whatever the data volume.
+        flags = event_days.groupBy("day").agg(F.max("sales_event").alias("sales_event"))
+        daily = days.join(flags, "day", "left").select(
+            "week", F.coalesce("sales_event", F.lit(0)).cast("int").alias("sales_event"))
+        out = daily.distinct()
+    elif mode == "max":
+        # One row per Monday inside the span: at most 208 rows, safe to broadcast.
+        flagged = (event_days.where(in_span(week_start("day")))
+                   .groupBy(week_start("day").alias("week"))
+                   .agg(F.max("sales_event").alias("sales_event")))
+        out = weeks(spark).join(F.broadcast(flagged), "week", "left")
+        out = out.select("week", F.coalesce("sales_event", F.lit(0)).cast("int").alias("sales_event"))
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
     return flag_dates(out, "week", {"black_friday": BLACK_FRIDAY_WEEKS, "july_4th": JULY_4TH_WEEKS})
 
 
@@ -71,14 +83,25 @@ def monthly_indicator_clean(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_monthly_indicators(load(spark, base, "monthly_indicators"))
 
 
-def monthly_to_weekly_of(spark: SparkSession, months: DataFrame) -> DataFrame:
-    """Each week takes the indicators of the month holding its Sunday.
+def monthly_to_weekly_of(spark: SparkSession, months: DataFrame, anchor: str = "end") -> DataFrame:
+    """Spread monthly indicators over the weeks of the span.
 
-    Consumer confidence is rounded to a whole number; a missing month gives
-    nulls. ``months`` has at most one row per month, so the join cannot
-    multiply weeks.
+    ``anchor='end'``: each week takes the month holding its Sunday (the
+    modelling table's rule); ``'start'``: the month of its Monday; ``'all'``:
+    one row per month the week touches (two rows for a week spanning
+    months). Consumer confidence is rounded to a whole number; a missing
+    month gives nulls.
     """
-    spine = weeks(spark).withColumn("month", month_start(week_end("week")))
+    spine = weeks(spark)
+    if anchor == "end":
+        spine = spine.withColumn("month", month_start(week_end("week")))
+    elif anchor == "start":
+        spine = spine.withColumn("month", month_start("week"))
+    elif anchor == "all":
+        spine = spine.select("week", F.explode(F.array_distinct(F.array(
+            month_start("week"), month_start(week_end("week"))))).alias("month"))
+    else:
+        raise ValueError(f"unknown anchor {anchor!r}")
     # One row per month inside the span: at most 49 rows, safe to broadcast.
     bounded = months.where(F.col("month").between(F.lit(month_start_of(SPAN_START)),
                                                   F.lit(month_start_of(SPAN_END))))

@@ -85,3 +85,78 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def normalize_names(df: DataFrame) -> DataFrame:
+    """Safe snake_case headers: ``"Sales Event "`` becomes ``sales_event``.
+
+    Raises ``ValueError`` when two headers normalise to the same name.
+    """
+    import re
+    names = [re.sub(r"[^0-9a-z]+", "_", c.strip().lower()).strip("_") for c in df.columns]
+    seen: dict[str, str] = {}
+    for original, name in zip(df.columns, names):
+        if name in seen:
+            raise ValueError(f"headers {seen[name]!r} and {original!r} both become {name!r}")
+        seen[name] = original
+    return df.toDF(*names)
+
+
+def clean_export(df: DataFrame, required: list[str]) -> DataFrame:
+    """Tidy a sheet export: trimmed headers and text, no unnamed empty columns, no filler rows.
+
+    Unnamed columns (blank or ``_c<n>`` headers) are dropped when entirely
+    empty; rows missing any ``required`` column are dropped as filler.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+    df = df.toDF(*[c.strip() for c in df.columns])
+    unnamed = [c for c in df.columns if c == "" or (c.startswith("_c") and c[2:].isdigit())]
+    if unnamed:
+        filled = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(unnamed)]).first()
+        df = df.drop(*[c for i, c in enumerate(unnamed) if filled[f"n{i}"] == 0])
+    text = {c: F.trim(F.col(f"`{c}`")) for c in df.columns if isinstance(df.schema[c].dataType, StringType)}
+    df = df.withColumns(text)
+    return df.dropna(subset=required)
+
+
+def append(df: DataFrame, path: str) -> None:
+    """Append rows to a stored Parquet table by column position.
+
+    The stored table's column names are applied in order, as an
+    ``INSERT INTO ... SELECT`` does; the column counts must match.
+    """
+    spark = df.sparkSession
+    target = spark.read.parquet(path)
+    if len(target.columns) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns given, table has {len(target.columns)}")
+    renamed = df.toDF(*target.columns)
+    renamed.select(*[renamed[f.name].cast(f.dataType) for f in target.schema.fields]) \
+        .write.mode("append").parquet(path)
+
+
+def overwrite_periods(new: DataFrame, path: str, on: list[str]) -> None:
+    """Replace the stored rows of every period in ``new`` (all its detail rows).
+
+    The table at ``path`` is partitioned by ``on``; dynamic partition
+    overwrite rewrites only the partitions present in ``new``, leaving
+    other periods untouched. Null periods are rejected, since they can
+    never be matched for replacement.
+    """
+    nulls = new.where(" OR ".join(f"`{c}` IS NULL" for c in on)).limit(1).count()
+    if nulls:
+        raise ValueError(f"rows with a null {on} cannot replace a period")
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*on).parquet(path))
+
+
+def temp_table(df: DataFrame, name: str) -> DataFrame:
+    """Keep a snapshot of ``df`` for the session under ``name``.
+
+    The snapshot is written to the shared checkpoint folder (not kept on
+    executors only), so it survives the loss of an executor.
+    """
+    from mixweek.config import cut_lineage
+    snap = cut_lineage(df, name)
+    snap.createOrReplaceTempView(name)
+    return snap
