@@ -362,8 +362,9 @@ def feed_ingest_validate(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "feed_ingest_validate")
     counts = None
     for table in FEED_RULES:
-        rows = validated(spark, base, table).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
+        rows = validated(spark, base, table).withColumns({
+            "table_name": F.lit(table),
+            "status": F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))})
         materialize(rows, f"{out}/{table}", partition_by=["status"])
         stored = spark.read.parquet(f"{out}/{table}")
         part = stored.agg(F.count(F.lit(1)).alias("rows_in"),

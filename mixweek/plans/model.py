@@ -134,9 +134,11 @@ def transformed_stack(st: DataFrame) -> DataFrame:
 
 
 def model_fit_transformed(spark: SparkSession, base: str) -> DataFrame:
-    """Coefficients of the regression on transformed media variables, per brand."""
+    """Write and return the coefficients of the regression on transformed media, per brand."""
     st = transformed_stack(stack.weekly_stack(spark, base))
-    return coefficients(fit(st))
+    path = f"{new_work_dir(spark, 'model_fit_transformed')}/coefficients"
+    materialize(coefficients(fit(st)), path)
+    return spark.read.parquet(path)
 
 
 def model_fit_decompose(spark: SparkSession, base: str) -> DataFrame:
