@@ -34,7 +34,7 @@ SEARCH_BRANDING = ["Branding Campaign", "New Product Launch"]
 SOCIAL_BRANDING = ["Branding Campaign", "New Product Launch"]
 SOCIAL_HOLIDAY = ["Holiday", "July 4th"]
 SOCIAL_OTHER = ["Others", "Pride"]
-# Social campaign buckets as the original rollup script wrote them.
+# Alternative social buckets in which launches and July 4th count as other.
 SOCIAL_SCRIPT_BRANDING = ["Branding Campaign"]
 SOCIAL_SCRIPT_HOLIDAY = ["Holiday"]
 SOCIAL_SCRIPT_OTHER = ["Pride", "July 4th", "New Product Launch", "Others"]
@@ -110,7 +110,7 @@ def social_buckets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def social_buckets_script_rules(spark: SparkSession, base: str) -> DataFrame:
-    """Weekly social buckets under the original script's rules (launches count as other)."""
+    """Weekly social buckets under the alternative rules (launches and July 4th count as other)."""
     social = load(spark, base, "social_delivery")
     key = name_key("campaign_objective")
     rules = {

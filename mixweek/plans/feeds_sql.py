@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the calendar and feed jobs, used by the tests."""
+"""Test SQL (DuckDB dialect) for the calendar and feed jobs, used by the tests."""
 
 SPAN_WEEKS_CTE = r"""
 span AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the media transform jobs, used by the tests.
+"""Test SQL (DuckDB dialect) for the media transform jobs, used by the tests.
 
 Carry-over is written as the closed sum a[t] = sum over k <= t of
 r^(t-k) * x[k], an independent statement of the recursion.

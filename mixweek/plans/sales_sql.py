@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales jobs, used by the tests.
+"""Test SQL (DuckDB dialect) for the sales jobs, used by the tests.
 
 Each constant states what one job returns, over views named after the raw
 tables. The statements are written independently of the Spark plans so a

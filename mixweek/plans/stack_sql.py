@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weekly modelling table, used by the tests."""
+"""Test SQL (DuckDB dialect) for the weekly modelling table, used by the tests."""
 
 from mixweek.plans.feeds_sql import (COMPETITOR_CTE, DISPLAY_CTE, EVENT_WEEKS_CTE, MESSAGING_CTE,
                                      MONTHS_CTE, NATIONAL_GRP_CTE, SEARCH_CTE, SOCIAL_CTE)

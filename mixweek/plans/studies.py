@@ -1,12 +1,12 @@
 """Model studies beyond the weekly report: a reproduction of the published
 model's form and a second regression inside channels.
 
-``published_model_reproduction`` rebuilds the published model's pipeline
-from order lines and the brand's own media spend: weekly sales, the holiday
-flags, and each channel's weekly activity passed through the published
-lag, carry-over and saturation settings; it then fits the model per brand
-and reports coefficients, total contributions and the published fit scores
-(R², MAPE, RMSE).
+``published_model_reproduction`` rebuilds the final model's form from order
+lines and the brand's own media spend: weekly sales, the holiday flags, and
+each channel's weekly activity passed through the published lag,
+carry-over and saturation settings. It fits the model per brand and reports
+coefficients, total contributions and the published fit scores (R², MAPE,
+RMSE).
 
 ``campaign_second_regression`` estimates campaign effectiveness inside the
 search and social channels: weekly sales regressed on the channel's

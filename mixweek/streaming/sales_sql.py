@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming sales jobs, used by the tests."""
+"""Test SQL (DuckDB dialect) for the streaming sales jobs, used by the tests."""
 
 from mixweek.plans.sales_sql import CLEAN_LINES_CTE
 
