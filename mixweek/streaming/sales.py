@@ -199,7 +199,8 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
     def with_week(df: DataFrame) -> DataFrame:
         valid = df.where(cleaning.is_valid_line()).dropDuplicates(["row_id"])
         week = week_start("order_date")
-        closes = F.to_timestamp(F.date_add(week, CLOSE_AFTER_DAYS))
+        # Midnight UTC of Monday + 35 days, independent of the session time zone.
+        closes = F.timestamp_seconds((F.unix_date(week) + CLOSE_AFTER_DAYS).cast("bigint") * 86400)
         return valid.withColumn("week", week).withColumn("closes_at", closes)
 
     def close_weeks(batch_id: int, table: DataFrame, horizon) -> None:
