@@ -135,7 +135,7 @@ def order_line_stream(spark: SparkSession, source_dir: str, max_files: int | Non
 
 
 def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Run the weekly sales stream over everything available, then stop.
 
     Deduplication by row id and the weekly sums are Structured Streaming
@@ -163,9 +163,18 @@ def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
         table.commit(kept.unionByName(changed.select("brand", "week", F.col("sales").cast("decimal(28,2)"),
                                                      "lines")), batch_id)
 
-    q_weekly = (weekly.writeStream.outputMode("update").foreachBatch(upsert)
-                .option("checkpointLocation", f"{root}/_checkpoints/weekly")
-                .trigger(availableNow=True).start())
+    # A stateful query fixes its state partition count when it first starts
+    # (and keeps it in the checkpoint); size it to the cluster's cores
+    # rather than to whatever the session's batch shuffle setting is.
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        q_weekly = (weekly.writeStream.outputMode("update").foreachBatch(upsert)
+                    .option("checkpointLocation", f"{root}/_checkpoints/weekly")
+                    .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q_weekly.awaitTermination()
     q_rejects.awaitTermination()
     return table.read()
