@@ -150,3 +150,24 @@ def scenario_range(spark: SparkSession, base: str) -> DataFrame:
     long = summary.unpivot(["brand", "scenario"], measures, "measure", "value")
     return long.groupBy("brand", "measure").agg(F.min("value").alias("min_value"),
                                                 F.max("value").alias("max_value"))
+
+
+CURVE_GRID = [round(0.5 + 0.1 * i, 1) for i in range(11)]
+
+
+def response_curve_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Each channel's response curve sampled from 50% to 150% of its 2017 spend.
+
+    Per brand, channel and spend ratio: the spend, the forecast contribution
+    ``r0 * ratio ** alpha`` and the marginal return ``alpha * r0 / s0 *
+    ratio ** (alpha - 1)``, the data behind response-curve charts. Channels
+    without a contribution (dropped term) have null forecasts.
+    """
+    curves = response_curves(spark, base)
+    grid = curves.select("brand", "channel", "s0", "r0", "alpha",
+                         F.explode(F.array(*[F.lit(r) for r in CURVE_GRID])).alias("spend_ratio"))
+    ratio, alpha = F.col("spend_ratio"), F.col("alpha")
+    return grid.select(
+        "brand", "channel", "spend_ratio", (F.col("s0") * ratio).alias("spend"),
+        (F.col("r0") * F.pow(ratio, alpha)).alias("contribution"),
+        (alpha * F.col("r0") / F.col("s0") * F.pow(ratio, alpha - 1)).alias("marginal_return"))

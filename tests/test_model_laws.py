@@ -143,3 +143,17 @@ def test_transformed_model_identity_settings(spark, small_dir):
     identity = {v: (0, 0.0, 1.0) for v in media.MEDIA_VARIABLES}
     long = media.model_variables(st, identity)
     assert long.where(F.abs(F.col("value") - F.col("raw")) > 1e-9).count() == 0
+
+
+def test_curve_grid_passes_through_current_spend(spark, small_dir):
+    grid = budget.response_curve_grid(spark, small_dir).collect()
+    curves = {(r.brand, r.channel): r for r in budget.response_curves(spark, small_dir).collect()}
+    assert grid
+    for r in grid:
+        c = curves[(r.brand, r.channel)]
+        if r.spend_ratio == 1.0 and c.r0 is not None:
+            assert r.contribution == pytest.approx(c.r0) and r.spend == pytest.approx(c.s0)
+        if c.r0 is not None and c.r0 > 0 and c.alpha < 1 and r.spend_ratio > 0.5:
+            lower = [g for g in grid if (g.brand, g.channel) == (r.brand, r.channel)
+                     and g.spend_ratio == round(r.spend_ratio - 0.1, 1)][0]
+            assert r.marginal_return < lower.marginal_return
