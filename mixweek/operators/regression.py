@@ -87,12 +87,11 @@ def ols(x: np.ndarray, y: np.ndarray, tol: float = 1e-7) -> dict:
         var = sigma2 * (rinv ** 2).sum(axis=1)
         s = np.sqrt(var)
         for i, j in enumerate(kept):
+            # A zero standard error (an exact fit) leaves all three null.
             if s[i] > 0:
                 se[j] = s[i]
                 tv[j] = beta[i] / s[i]
                 pv[j] = t_two_sided(float(tv[j]), float(df))
-            else:
-                se[j] = s[i]
     return {"estimate": est, "std_error": se, "t_value": tv, "p_value": pv,
             "n": n, "p": p, "rss": rss, "tss": tss}
 

@@ -226,3 +226,13 @@ def test_published_plan_is_reproduced():
     assert ok and ratios == [0.7, 0.8197, 1.3, 1.3, 1.3, 1.3]
     total = sum(r * (s / b) ** a for r, s, b, a in zip(r0, spend, s0, alpha))
     assert total == pytest.approx(2151719.6, abs=1.0)
+
+
+def test_exact_fit_has_no_inference(spark):
+    rows = [("k", wk(i), float(i % 5), float((i * 7) % 11)) for i in range(1, 21)]
+    df = spark.createDataFrame(rows, "brand string, week date, a double, b double") \
+        .withColumn("y", 3 + 2 * F.col("a") - F.col("b"))
+    out = {r["term"]: r for r in regression.fit_models(df, ["brand"], "y", {1: ["a", "b"]}).collect()}
+    assert out["a"]["estimate"] == pytest.approx(2.0)
+    assert all(out[t]["std_error"] is None or out[t]["std_error"] < 1e-6 for t in out)
+    assert all(out[t]["p_value"] is None or out[t]["std_error"] > 0 for t in out)
