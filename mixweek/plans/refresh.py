@@ -58,9 +58,20 @@ class Refresh:
             load(self.spark, self.base, name)  # raises when a declared column is missing
 
     def quarantine_feeds(self) -> None:
-        for table in FEED_RULES:
-            self.stage(f"quarantine/{table}",
-                       lambda t=table: validated(self.spark, self.base, t).where(F.col("reason").isNotNull()))
+        """Write every feed's rejected rows in one job: table, reason and the row as JSON."""
+        def rejected() -> DataFrame:
+            parts = []
+            for table in FEED_RULES:
+                rows = validated(self.spark, self.base, table).where(F.col("reason").isNotNull())
+                parts.append(rows.select(F.lit(table).alias("table_name"), "reason",
+                                         F.to_json(F.struct(*[c for c in rows.columns if c != "reason"]))
+                                         .alias("record")))
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+            return out
+        if not is_complete(self.spark, self.path("feed_quarantine")):
+            materialize(rejected(), self.path("feed_quarantine"), partition_by=["table_name"])
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         spark, base = self.spark, self.base
