@@ -28,3 +28,12 @@ def test_csv_round_trip_keeps_commas_and_leading_zeros(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     inferred = read_csv(spark, path, infer=True)
     assert inferred.count() == 2
+
+
+def test_command_line_lists_every_job():
+    from mixweek.__main__ import jobs
+    names = set(jobs())
+    for expected in ["order_lines_clean", "weekly_stack_build", "model_fit_decompose", "channel_report",
+                     "budget_plan", "sales_stream_weekly", "full_refresh", "response_curve_grid"]:
+        assert expected in names
+    assert "clean_order_lines" in names or "weekly_sales" in names
