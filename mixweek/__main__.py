@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m mixweek <job> <data_dir> [<output_dir>]
-    spark-submit --py-files mixweek.zip -m mixweek channel_report s3://bucket/raw s3://bucket/out
+    spark-submit --py-files mixweek.zip mixweek/__main__.py channel_report /data/raw /data/out
 
 Without an output folder the first rows are printed. ``python -m mixweek
 --list`` lists the jobs. Session settings come from the usual Spark
