@@ -157,3 +157,20 @@ def test_curve_grid_passes_through_current_spend(spark, small_dir):
             lower = [g for g in grid if (g.brand, g.channel) == (r.brand, r.channel)
                      and g.spend_ratio == round(r.spend_ratio - 0.1, 1)][0]
             assert r.marginal_return < lower.marginal_return
+
+
+def test_model_variables_match_brute_force(spark, parts):
+    st, _, _, _ = parts
+    got = {(r.brand, r.week, r.variable): r.value for r in media.model_variables(st).collect()}
+    pdf = st.orderBy("brand", "week").toPandas()
+    for brand, g in pdf.groupby("brand"):
+        weeks = list(g["week"])
+        for variable, (lag, retention, alpha) in media.MODEL_TRANSFORMS.items():
+            x = g[variable].astype(float).to_numpy()
+            u = np.concatenate([np.zeros(lag), x[:len(x) - lag]]) if lag else x
+            a = np.zeros(len(u))
+            for t in range(len(u)):
+                a[t] = u[t] + (retention * a[t - 1] if t else 0.0)
+            expected = a ** alpha
+            for t, week in enumerate(weeks):
+                assert got[(brand, week, variable)] == pytest.approx(expected[t], rel=1e-9, abs=1e-9)
