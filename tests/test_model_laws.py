@@ -174,3 +174,28 @@ def test_model_variables_match_brute_force(spark, parts):
             expected = a ** alpha
             for t, week in enumerate(weeks):
                 assert got[(brand, week, variable)] == pytest.approx(expected[t], rel=1e-9, abs=1e-9)
+
+
+def test_holdout_and_residual_quartiles_match_numpy(spark, small_dir, parts):
+    import datetime as dt
+    st, _, _, avm = parts
+    pdf = st.toPandas()
+    hold = {(r.brand, r.week): r.predicted_sales for r in model.holdout_forecast(spark, small_dir).collect()}
+    quality = {r.brand: r for r in model.fit_quality(spark, small_dir).collect()}
+    fitted_all = avm.toPandas()
+    for brand, g in pdf.groupby("brand"):
+        g = g.dropna(subset=model.TERMS)
+        train = g[g.week < dt.date(2017, 1, 2)]
+        x = np.column_stack([np.ones(len(train))] + [train[t].astype(float) for t in model.TERMS])
+        if np.linalg.matrix_rank(x) < x.shape[1]:
+            continue
+        beta = np.linalg.lstsq(x, train["sales"].astype(float).to_numpy(), rcond=None)[0]
+        test = g[g.week >= dt.date(2017, 1, 2)]
+        xt = np.column_stack([np.ones(len(test))] + [test[t].astype(float) for t in model.TERMS])
+        for week, p in zip(test.week, xt @ beta):
+            assert hold[(brand, week)] == pytest.approx(p, rel=1e-6, abs=1e-3)
+        f = fitted_all[fitted_all.brand == brand]
+        resid = (f.sales - f.predicted_sales).to_numpy()
+        q = quality[brand]
+        for name, level in (("resid_q1", 25), ("resid_median", 50), ("resid_q3", 75)):
+            assert getattr(q, name) == pytest.approx(np.percentile(resid, level), rel=1e-9, abs=1e-6)
