@@ -149,10 +149,11 @@ def redact(docs: DataFrame, model: list[float], mark: str = "[secret]") -> DataF
         done["text"], F.col("text").substr(done["at"] + 1, F.length("text"))))
     found = find_secrets(docs, model)
     changed = F.size("spans") > 0
-    new = {"text": F.when(changed, clean).otherwise(F.col("text"))}
+    found = found.withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.length(clean).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return found.withColumns(new).select(*docs.columns)
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+    return found.select(*docs.columns)
 
 
 def as_text(spans: Column) -> Column:
