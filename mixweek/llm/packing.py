@@ -132,7 +132,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their checksums and their places in sequences of 1,024 tokens."""
     pieces = cut_documents(spark.read.parquet(f"{data_dir}/documents.parquet"),
-                           f"{tokenizer_folder()}/byte_bpe_50k.json")
+                           f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")
     stored = config.cut_lineage(pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return pack(stored)

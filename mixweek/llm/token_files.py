@@ -26,12 +26,23 @@ from mixweek.llm.tokens import ChunkEncoder, read_definition, tokenizer_folder
 #: Tokens gathered before a shard is closed; one longer document makes a longer shard.
 SHARD_TOKENS = 1 << 21
 #: Replacement passes, new symbols per pass, and the fewest occurrences worth a rule.
-PASSES, RULES_PER_PASS, LEAST_COUNT = 4, 4000, 8
+PASSES, RULES_PER_PASS, LEAST_COUNT = 3, 5000, 8
+SLOT_BITS = 18
 
 SHARD_SCHEMA = ("shard long, n_tokens long, first_symbol long, width int, doc_ids binary, "
                 "null_ids binary, doc_lengths binary, rules binary, rule_lengths binary, symbols binary")
 
 
+def find(chosen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key its place in ``chosen``, and whether it is there. Of chosen keys that share a
+    slot of the lookup table, one is found."""
+    slot = lambda k: (k.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+    table = np.zeros(1 << SLOT_BITS, np.int32)
+    table[slot(chosen)] = np.arange(len(chosen))
+    place = table[slot(keys)]
+    return place, chosen[place] == keys
+
+
 def compress(ids: np.ndarray, end_id: int, passes: int = PASSES, per_pass: int = RULES_PER_PASS,
              least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by new symbols.
@@ -56,8 +67,7 @@ def compress(ids: np.ndarray, end_id: int, passes: int = PASSES, per_pass: int =
         if not len(found):
             break
         chosen = np.sort(found[np.lexsort((found, -counts))[:per_pass]])
-        rule = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
-        hit = chosen[rule] == keys
+        rule, hit = find(chosen, keys)
         # Of overlapping pairs in a run, every second one is replaced.
         places = np.flatnonzero(hit)
         begins = np.concatenate(([True], np.diff(places) != 1))
@@ -159,9 +169,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         .mapInArrow(encode, SHARD_SCHEMA).write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, **values: F.Column) -> DataFrame:
     """Every stored document: doc_id, ``start`` (ids stored before it), ``n_tokens`` and ``ids``
-    (binary, little-endian unsigned 32-bit integers)."""
+    (binary, little-endian unsigned 32-bit integers).
+
+    Columns given as ``values`` are computed from those and returned instead of ``ids``.
+    """
     config.pickle_by_value(tokens_module, _this_module())
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
 
@@ -184,8 +197,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("offset"))
     decoded = shards.mapInArrow(decode, "shard long, doc_id long, place long, n_tokens long, ids binary")
-    return decoded.join(offsets, "shard").select(
-        "doc_id", (F.col("offset") + F.col("place")).alias("start"), "n_tokens", "ids")
+    wanted = {name: value.alias(name) for name, value in (values or {"ids": F.col("ids")}).items()}
+    return decoded.select("shard", "doc_id", "place", "n_tokens", *wanted.values()).join(offsets, "shard").select(
+        "doc_id", (F.col("offset") + F.col("place")).alias("start"), "n_tokens", *wanted)
 
 
 _ARROW = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("first_symbol", pa.int64()),
@@ -205,5 +219,4 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{config.new_work_dir(spark, 'token_files')}/shards"
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path,
                       f"{tokenizer_folder()}/word_bpe_49k.json")
-    return read_token_files(spark, path).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, ids_crc32=F.crc32("ids"))

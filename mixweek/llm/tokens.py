@@ -7,20 +7,25 @@ word after it). Words repeat, and most chunks are found in the cache.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import sys
 import types
-
-import numpy as np
+from array import array
+from typing import NamedTuple
 
 # The characters of Unicode's White_Space property, which tokenizers split on.
 SPACES = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
           "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 
-#: Chunks that a worker process remembers, about 200 bytes each. A full cache starts anew.
-CACHE_SIZE = 1_000_000
+#: Chunks that a worker process remembers, about 200 bytes each: the first ones for good, and
+#: later ones until there are as many again as RECENT.
+CACHE_SIZE, RECENT = 600_000, 200_000
+
+#: How byte-level vocabularies in rank files split texts before merging.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def worker_store() -> dict:
@@ -42,39 +47,74 @@ def tokenizer_folder() -> str:
     return folder
 
 
+class Definition(NamedTuple):
+    """A tokenizer file's content, read on the driver and sent along with the work."""
+    name: str
+    content: str
+
+
 class ChunkEncoder:
-    """Ids of texts by a ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
+    """Ids of texts, as little-endian unsigned 32-bit integers.
 
-    def __init__(self, definition: str, cache_size: int = CACHE_SIZE):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
+    Reads files of the ``tokenizers`` library (.json) and byte-level rank files
+    (.tiktoken), whose end-of-text mark gets the first free id.
+    """
+
+    def __init__(self, definition: Definition):
         self.cache: dict[str, bytes] = {}
-        self.cache_size = cache_size
+        self.recent: list[str] = []
+        self.small_letters = False
+        if definition.name.endswith(".tiktoken"):
+            import tiktoken
+            ranks = {base64.b64decode(word): int(rank)
+                     for word, rank in map(str.split, definition.content.splitlines())}
+            coder = tiktoken.Encoding(definition.name, pat_str=RANK_PATTERN, mergeable_ranks=ranks,
+                                      special_tokens={"<|endoftext|>": len(ranks)})
+            self.encode_all = lambda chunks: [
+                coder.encode(c, allowed_special="all") if "<|" in c else coder.encode_ordinary(c) for c in chunks]
+        else:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            from tokenizers import Tokenizer
+            coder = Tokenizer.from_str(definition.content)
+            self.small_letters = '"Lowercase"' in definition.content
+            self.encode_all = lambda chunks: [
+                found.ids for found in coder.encode_batch_fast(chunks, add_special_tokens=False)]
 
     @classmethod
-    def shared(cls, definition: str) -> ChunkEncoder:
+    def shared(cls, definition: Definition) -> ChunkEncoder:
         """This worker process's encoder for a tokenizer definition."""
-        store, key = worker_store(), ("chunks", hash(definition))
+        store, key = worker_store(), ("chunks", definition.name, hash(definition.content))
         if key not in store:
             store[key] = cls(definition)
         return store[key]
 
     def encode(self, text: str | None) -> bytes:
-        chunks = CHUNKS.findall(text or "")
-        cache = self.cache
-        missing = [c for c in set(chunks) if c not in cache]
+        text = text or ""
+        if self.small_letters and "<|" not in text:
+            text = text.encode().lower().decode()  # A-Z only, so that more chunks are equal
+        chunks = CHUNKS.findall(text)
+        if len(self.recent) > RECENT:
+            for chunk in self.recent:
+                self.cache.pop(chunk, None)
+            self.recent = []
+        missing = set(chunks).difference(self.cache)
         if missing:
-            if len(cache) + len(missing) > self.cache_size:
-                cache.clear()
-                missing = list(set(chunks))
-            found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            for chunk, encoding in zip(missing, found):
-                cache[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return b"".join(map(cache.__getitem__, chunks))
-
-
-def read_definition(path: str) -> str:
-    """The text of a tokenizer file, read on the driver and sent along with the work."""
+            self._learn(missing)
+        return b"".join(map(self.cache.__getitem__, chunks))
+
+    def _learn(self, missing: set[str]) -> None:
+        before = len(self.cache)
+        # A mark after a letter is always a token of its own, so that a word needs encoding once.
+        stems = {c: c[:-1] for c in missing if c[-1] in ".,;:!?" and c[-2:-1].isalpha()}
+        wanted = list({stems.get(c, c) for c in missing}.union(c[-1] for c in stems).difference(self.cache))
+        for chunk, ids in zip(wanted, self.encode_all(wanted)):
+            self.cache[chunk] = array("I", ids).tobytes()
+        for chunk, stem in stems.items():
+            self.cache[chunk] = self.cache[stem] + self.cache[chunk[-1]]
+        if before >= CACHE_SIZE:
+            self.recent += [*wanted, *stems]
+
+
+def read_definition(path: str) -> Definition:
     with open(path, encoding="utf-8") as file:
-        return file.read()
+        return Definition(os.path.basename(path), file.read())
