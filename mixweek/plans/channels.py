@@ -123,7 +123,7 @@ def campaign_attribution_of(contrib: DataFrame, spend: DataFrame) -> DataFrame:
                                           ["brand", "channel", "week"], "campaign")
     shares = split.groupBy("brand", "channel", "campaign").agg(F.sum("attributed").alias("contribution"))
     in_span_act = act.where(in_span("week")).groupBy("brand", "channel", "campaign").agg(
-        F.sum("activity").alias("activity"), F.sum("spend").alias("spend"))
+        F.sum("activity").alias("activity"), F.sum("spend").cast("decimal(28,2)").alias("spend"))
     out = in_span_act.join(shares, ["brand", "channel", "campaign"], "left")
     return out.select("brand", "channel", "campaign",
                       F.coalesce("contribution", F.lit(0.0)).alias("contribution"), "activity", "spend")
@@ -156,7 +156,7 @@ def channel_report_of(contrib: DataFrame, spend: DataFrame, fitted_brands: DataF
         .agg(F.sum("spend").alias("spend"), F.sum("activity").alias("activity"))
     joined = weekly_c.join(weekly_s, ["brand", "channel", "week"], "full")
     sums = joined.groupBy("brand", "channel").agg(
-        F.sum("value").alias("contribution"), F.sum("spend").alias("spend"),
+        F.sum("value").alias("contribution"), F.sum("spend").cast("decimal(28,2)").alias("spend"),
         F.sum("activity").alias("activity"))
     totals = contrib.groupBy("brand").agg(F.sum("value").alias("_total"))
     grid = fitted_brands.select("brand", F.explode(F.array(*[F.lit(c) for c in CHANNELS])).alias("channel"))

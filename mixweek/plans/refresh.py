@@ -130,6 +130,9 @@ def run_refresh(spark: SparkSession, base: str, root: str, stop_after: str | Non
     return Refresh(spark, base, root).run(stop_after)
 
 
-def full_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Run every stage from raw tables to the budget plan; one row per stage."""
-    return run_refresh(spark, base, new_work_dir(spark, "full_refresh"))
+def full_refresh(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Run every stage from raw tables to the budget plan; one row per stage.
+
+    Give the ``run_dir`` of a stopped run to skip the stages that it finished.
+    """
+    return run_refresh(spark, base, run_dir or new_work_dir(spark, "full_refresh"))

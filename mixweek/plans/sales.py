@@ -127,16 +127,16 @@ def weekly_sales_as_of(spark: SparkSession, base: str, cutoff: _dt.datetime = DE
     return out.withColumn("revision", F.col("sales_final") - F.col("sales_as_of"))
 
 
-def distinct_customers_weekly_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per brand and week from a HyperLogLog++ sketch.
+def distinct_customers_weekly_approx(spark: SparkSession, base: str, log_buckets: int = 14) -> DataFrame:
+    """Distinct customers per brand and week from a HyperLogLog sketch.
 
-    The sketch keeps a fixed-size buffer per group, so the estimate costs
-    no shuffle of customer ids; ``rsd=0.01`` keeps estimates well inside a
-    5% relative error.
+    The sketch is small for small groups and never larger than its
+    ``2 ** log_buckets`` registers, so the estimate costs no shuffle of
+    customer ids; 14 keeps estimates well inside a 5% relative error.
     """
     lines = clean_order_lines(spark, base, ["brand", "order_date", "customer_id"])
     return lines.groupBy("brand", week_start("order_date").alias("week")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).cast("double").alias("customers"),
         F.count(F.lit(1)).alias("lines"))
 
 

@@ -45,6 +45,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if there is no such folder."""
+    fs, hpath = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """True when a file or folder fits a path pattern."""
+    fs, hpath = _fs_path(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was fully committed."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

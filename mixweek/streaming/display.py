@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from mixweek.config import new_work_dir
 from mixweek.plans.feeds import DISPLAY_COLUMNS, display_rollup_by_delivery
-from mixweek.sources.tables import conform, schema_of
-from mixweek.streaming.tables import VersionedTable
+from mixweek.sources.tables import conform
+from mixweek.streaming.tables import VersionedTable, table_stream
 
 STORED_DDL = (
     "brand STRING, week DATE, display_impressions BIGINT, always_on_impressions BIGINT, "
@@ -41,11 +41,7 @@ def merge_deliveries(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 def stream_display(spark: SparkSession, source_dir: str, root: str,
                    max_files: int | None = None) -> DataFrame:
     """Upsert display deliveries from a stream of delivery files into the weekly table."""
-    reader = spark.readStream.schema(schema_of("display_delivery")) \
-        .option("pathGlobFilter", "display_delivery*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.parquet(source_dir)
+    rows = table_stream(spark, source_dir, "display_delivery", max_files)
     table = VersionedTable(spark, f"{root}/display_weekly", StructType.fromDDL(STORED_DDL))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -61,6 +57,9 @@ def stream_display(spark: SparkSession, source_dir: str, root: str,
     return table.read().select(*DISPLAY_COLUMNS)
 
 
-def display_delivery_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The weekly display table maintained from display deliveries read as a stream."""
-    return stream_display(spark, base, new_work_dir(spark, "display_delivery_stream"))
+def display_delivery_stream(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """The weekly display table maintained from display deliveries read as a stream.
+
+    Give the same ``run_dir`` again to go on from where an earlier run ended.
+    """
+    return stream_display(spark, base, run_dir or new_work_dir(spark, "display_delivery_stream"))

@@ -27,8 +27,8 @@ from mixweek.config import checkpoint_root, new_work_dir
 from mixweek.functions.dates import week_start
 from mixweek.operators import cleaning
 from mixweek.sources.files import materialize
-from mixweek.sources.tables import conform, schema_of
-from mixweek.streaming.tables import AppendLog, VersionedTable
+from mixweek.sources.tables import conform
+from mixweek.streaming.tables import AppendLog, VersionedTable, table_stream
 
 WEEKLY_DDL = ("brand STRING, week DATE, sales DECIMAL(28,2), lines BIGINT")
 SEEN_DDL = ("row_id BIGINT")
@@ -73,7 +73,9 @@ class WeeklySalesLoader:
             return False
         batch = batch.persist()
         try:
-            self.rejects.write(cleaning.rejected_lines(batch), batch_id)
+            # The last load time of one batch is the first of the next, whose lines may come again.
+            known = self.rejects.read(last).select("row_id")
+            self.rejects.write(cleaning.rejected_lines(batch).join(known, "row_id", "left_anti"), batch_id)
             # ``fresh`` reads only committed ids, so recomputing it after the
             # log write below gives the same rows.
             fresh = new_lines(batch, self.seen.read(last))
@@ -87,52 +89,43 @@ class WeeklySalesLoader:
 
 
 def batch_bounds(raw: DataFrame, batches: int) -> list[tuple[_dt.datetime, _dt.datetime]]:
-    """Split the ingestion-time range into equal, ascending, half-open ranges."""
+    """Split the load-time range into equal, ascending ranges; both ends belong to a range."""
     row = raw.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
     if row["lo"] is None:
         return []
-    lo, hi = row["lo"], row["hi"] + _dt.timedelta(microseconds=1)
-    step = (hi - lo) / batches
-    edges = [lo + step * i for i in range(batches)] + [hi]
+    edges = [row["lo"] + (row["hi"] - row["lo"]) * i / batches for i in range(batches)] + [row["hi"]]
     return list(zip(edges[:-1], edges[1:]))
 
 
 def load_batches(spark: SparkSession, base: str, root: str, batches: int = 4,
                  stop_after: int | None = None) -> DataFrame:
-    """Load order lines in ``batches`` ascending ingestion ranges into ``root``.
+    """Load the order lines that ``root`` doesn't have yet, in ``batches`` ascending load-time ranges.
 
-    Resumes after the last committed range; ``stop_after`` stops early (to
-    exercise restarts). Returns the stored weekly table.
+    The stored table records the last load time that it covers, and a later
+    call goes on from there, so only lines loaded since then are read. Lines at
+    that very time are read again and recognised by their row id.
+    ``stop_after`` ends a call after so many batches. Returns the stored weekly table.
     """
     raw = conform(spark.read.parquet(f"{base.rstrip('/')}/order_lines.parquet"), "order_lines")
     loader = WeeklySalesLoader(spark, root)
-    for i, (lo, hi) in enumerate(batch_bounds(raw, batches)):
-        if stop_after is not None and i >= stop_after:
-            break
-        part = raw.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
-        loader.apply(part, i, {"loaded_through": hi.isoformat()})
+    state = loader.weekly.state()
+    if state["meta"].get("loaded_through"):
+        raw = raw.where(F.col("ingested_at") >= F.lit(_parse(state["meta"]["loaded_through"])))
+    for number, (lo, hi) in enumerate(batch_bounds(raw, batches)[:stop_after], state["batch"] + 1):
+        part = raw.where(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
+        loader.apply(part, number, {"loaded_through": hi.isoformat()})
     return loader.weekly.read()
 
 
-def sales_weekly_incremental(spark: SparkSession, base: str) -> DataFrame:
-    """Keep the weekly sales table current by merging ingestion batches."""
-    return load_batches(spark, base, new_work_dir(spark, "sales_weekly_incremental"))
+def sales_weekly_incremental(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Keep the weekly sales table current by merging ingestion batches.
 
-
-# ---------------------------------------------------------------- Structured Streaming
-
-def order_line_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Order lines read as a stream from the Parquet files of ``source_dir``.
-
-    The source folder holds ``order_lines.parquet`` (or several files named
-    ``order_lines*.parquet``, each a later load).
+    Give the same ``run_dir`` again to add what has been loaded since.
     """
-    reader = spark.readStream.schema(schema_of("order_lines")) \
-        .option("pathGlobFilter", "order_lines*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return load_batches(spark, base, run_dir or new_work_dir(spark, "sales_weekly_incremental"))
+
 
+# ---------------------------------------------------------------- Structured Streaming
 
 def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
                         max_files: int | None = None, state_partitions: int | None = None) -> DataFrame:
@@ -143,7 +136,7 @@ def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
     the weeks it changed, which are upserted into the stored table. Invalid
     lines stream into a quarantine table through the exactly-once file sink.
     """
-    lines = order_line_stream(spark, source_dir, max_files)
+    lines = table_stream(spark, source_dir, "order_lines", max_files)
     rejects = lines.where(~cleaning.is_valid_line()).select(
         "row_id", cleaning.reject_reason().alias("reason"), "order_id", "brand", "order_date",
         "sales", "ingested_at")
@@ -158,10 +151,12 @@ def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if batch_id <= table.last_batch():
             return
+        changed = changed.persist()  # used twice below; without this the state is read and written twice
         keys = changed.select("brand", "week")
         kept = table.read().join(keys, ["brand", "week"], "left_anti")
         table.commit(kept.unionByName(changed.select("brand", "week", F.col("sales").cast("decimal(28,2)"),
                                                      "lines")), batch_id)
+        changed.unpersist()
 
     # A stateful query fixes its state partition count when it first starts
     # (and keeps it in the checkpoint); size it to the cluster's cores
@@ -180,9 +175,12 @@ def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
     return table.read()
 
 
-def sales_stream_weekly(spark: SparkSession, base: str) -> DataFrame:
-    """Weekly sales per brand maintained by a stream over the order lines."""
-    return stream_weekly_sales(spark, base, new_work_dir(spark, "sales_stream_weekly"))
+def sales_stream_weekly(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Weekly sales per brand maintained by a stream over the order lines.
+
+    Give the same ``run_dir`` again to go on from where an earlier run ended.
+    """
+    return stream_weekly_sales(spark, base, run_dir or new_work_dir(spark, "sales_stream_weekly"))
 
 
 CLOSE_AFTER_DAYS = 35
@@ -199,7 +197,7 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
     load time seen passes its close; ``input_complete`` emits the remaining
     open weeks when the source is exhausted.
     """
-    lines = order_line_stream(spark, source_dir, max_files)
+    lines = table_stream(spark, source_dir, "order_lines", max_files)
     closed = AppendLog(spark, f"{root}/sales_weekly_closed", StructType.fromDDL(WEEKLY_DDL))
     late = AppendLog(spark, f"{root}/late_lines", StructType.fromDDL(LATE_DDL))
     seen = AppendLog(spark, f"{root}/seen_row_ids", StructType.fromDDL(SEEN_DDL))
@@ -226,7 +224,7 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
         try:
             rows = with_week(batch)
             on_time = F.col("ingested_at") < F.col("closes_at")
-            late.write(rows.where(~on_time).select(*StructType.fromDDL(LATE_DDL).fieldNames()), batch_id)
+            late.write(rows.where(~on_time).join(late.read(last).select("row_id"), "row_id", "left_anti"), batch_id)
             fresh = rows.where(on_time).join(seen.read(last), "row_id", "left_anti")
             seen.write(fresh.select("row_id"), batch_id)
             delta = fresh.groupBy("brand", "week", "closes_at").agg(
@@ -250,7 +248,9 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
         path = f"{root}/sales_weekly_closed_at_end"
         materialize(pending.read().select(*StructType.fromDDL(WEEKLY_DDL).fieldNames()), path)
         emitted = emitted.unionByName(spark.read.schema(StructType.fromDDL(WEEKLY_DDL)).parquet(path))
-    return emitted
+    # Files out of load order bring on-time lines for weeks already closed; these add to their week.
+    return emitted.groupBy("brand", "week").agg(
+        F.sum("sales").cast("decimal(28,2)").alias("sales"), F.sum("lines").alias("lines"))
 
 
 def _parse(value):
@@ -267,9 +267,12 @@ def merge_pending(current: DataFrame, delta: DataFrame) -> DataFrame:
         "closes_at")
 
 
-def late_lines_stream_weekly(spark: SparkSession, base: str) -> DataFrame:
-    """Weekly on-time sales per brand from the order stream; late lines set aside."""
-    return stream_closed_weeks(spark, base, new_work_dir(spark, "late_lines_stream_weekly"))
+def late_lines_stream_weekly(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Weekly on-time sales per brand from the order stream; late lines set aside.
+
+    Give the same ``run_dir`` again to go on from where an earlier run ended.
+    """
+    return stream_closed_weeks(spark, base, run_dir or new_work_dir(spark, "late_lines_stream_weekly"))
 
 
 __all__ = ["load_batches", "sales_weekly_incremental", "stream_weekly_sales", "sales_stream_weekly",

@@ -1,9 +1,10 @@
 """Versioned Parquet tables for incremental and streaming sinks.
 
-Each commit writes a complete new version into its own folder and then
-rewrites a small marker naming it; the marker write is the commit point.
-A reader follows the marker, so it sees either the old or the new version,
-never a half-written one. The marker also records the last batch applied:
+Each commit writes a complete new version into its own folder and then a
+small new marker naming it; the marker write is the commit point. A reader
+follows the latest whole marker, so it sees either the old or the new
+version, never a half-written one: a marker that a stop left empty or cut
+short doesn't count. The marker also records the last batch applied:
 a batch replayed after a restart (Structured Streaming re-runs the batch
 that was in flight, with the same id) is recognised and skipped, which
 makes the sink exactly-once.
@@ -19,7 +20,23 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mixweek.sources.files import materialize, read_text, write_text
+from mixweek.sources.files import list_names, matches, materialize, read_text, write_text
+from mixweek.sources.tables import schema_of
+
+
+def table_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A raw table read as a stream.
+
+    The table is ``<table>.parquet``, one file or a folder of part files, or
+    several of either named ``<table>*.parquet``, each a later load.
+    """
+    pattern = f"{source_dir.rstrip('/')}/{table}*.parquet"
+    if not matches(spark, pattern):
+        raise FileNotFoundError(f"no table fits {pattern}")
+    reader = spark.readStream.schema(schema_of(table))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(pattern)
 
 
 class VersionedTable:
@@ -31,12 +48,18 @@ class VersionedTable:
         self.schema = schema
 
     @property
-    def marker(self) -> str:
-        return f"{self.root}/_committed.json"
+    def markers(self) -> str:
+        return f"{self.root}/_commits"
 
     def state(self) -> dict:
-        text = read_text(self.spark, self.marker)
-        return json.loads(text) if text else {"version": None, "batch": -1, "meta": {}}
+        for name in sorted(list_names(self.spark, self.markers), reverse=True):
+            try:
+                found = json.loads(read_text(self.spark, f"{self.markers}/{name}") or "")
+            except ValueError:
+                continue
+            if name == f"{found.get('version')}.json":
+                return found
+        return {"version": None, "batch": -1, "meta": {}}
 
     def last_batch(self) -> int:
         return int(self.state()["batch"])
@@ -48,10 +71,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{st['version']}")
 
     def commit(self, df: DataFrame, batch: int, meta: dict | None = None) -> None:
-        """Write ``df`` as the version for ``batch`` and point the marker at it."""
+        """Write ``df`` as the version for ``batch`` and add the marker that names it."""
         version = f"v{batch:012d}"
         materialize(df.select(*[f.name for f in self.schema.fields]), f"{self.root}/{version}")
-        write_text(self.spark, self.marker,
+        write_text(self.spark, f"{self.markers}/{version}.json",
                    json.dumps({"version": version, "batch": batch, "meta": meta or {}}))
 
 

@@ -11,6 +11,7 @@ import pytest
 from mixweek.plans import feeds_sql, refresh, sales_sql
 from mixweek.streaming import display as display_stream
 from mixweek.streaming import sales as sales_stream
+from mixweek.streaming import sales_sql as stream_sql
 from tests import oracle
 
 
@@ -75,3 +76,59 @@ def test_refresh_stops_when_an_input_is_missing(spark, small_dir):
     os.symlink(f"{small_dir}/order_lines.parquet", f"{src}/order_lines.parquet")
     with pytest.raises(refresh.MissingInputError):
         refresh.run_refresh(spark, src, tempfile.mkdtemp(prefix="mixweek-refresh-"))
+
+
+def folder_table(src_dir: str, table: str, parts: int = 3, order_by: str | None = None) -> str:
+    """A copy of a table as one folder of part files, as Spark writes tables."""
+    dest = tempfile.mkdtemp(prefix="mixweek-folder-")
+    os.mkdir(f"{dest}/{table}.parquet")
+    rows = pq.read_table(f"{src_dir}/{table}.parquet")
+    rows = rows.sort_by(order_by) if order_by else rows
+    for i in range(parts):
+        start, stop = i * rows.num_rows // parts, (i + 1) * rows.num_rows // parts
+        pq.write_table(rows.slice(start, stop - start), f"{dest}/{table}.parquet/part-{i:05d}.parquet")
+    return dest
+
+
+def test_lines_that_arrive_later_are_loaded(spark, small_dir):
+    rows = pq.read_table(f"{small_dir}/order_lines.parquet").sort_by("ingested_at")
+    src, run_dir = tempfile.mkdtemp(prefix="mixweek-src-"), tempfile.mkdtemp(prefix="mixweek-grow-")
+    os.mkdir(f"{src}/order_lines.parquet")
+    cuts = [0, rows.num_rows // 2, rows.num_rows * 3 // 4, rows.num_rows]
+    for i, (start, stop) in enumerate(zip(cuts[:-1], cuts[1:])):
+        pq.write_table(rows.slice(start, stop - start), f"{src}/order_lines.parquet/part-{i}.parquet")
+        if i == 1:
+            sales_stream.load_batches(spark, src, run_dir, stop_after=1)
+        else:
+            out = sales_stream.sales_weekly_incremental(spark, src, run_dir)
+    oracle.assert_same(out, oracle.duck(small_dir), sales_sql.WEEKLY_SALES_SQL, ["brand", "week"])
+
+
+def test_streams_read_folders_of_part_files(spark, odd_dir):
+    con = oracle.duck(odd_dir)
+    out = sales_stream.sales_stream_weekly(spark, folder_table(odd_dir, "order_lines"))
+    oracle.assert_same(out, con, sales_sql.WEEKLY_SALES_SQL, ["brand", "week"])
+    out = display_stream.display_delivery_stream(spark, folder_table(odd_dir, "display_delivery"))
+    oracle.assert_same(out, con, feeds_sql.DISPLAY_REFRESH_SQL, ["brand", "week"])
+    with pytest.raises(FileNotFoundError):
+        sales_stream.sales_stream_weekly(spark, tempfile.mkdtemp(prefix="mixweek-empty-"))
+
+
+@pytest.mark.parametrize("broken", ["", '{"version": "v0000'])
+def test_a_broken_marker_loses_nothing(spark, odd_dir, broken):
+    src, root = folder_table(odd_dir, "order_lines", 4), tempfile.mkdtemp(prefix="mixweek-broken-")
+    sales_stream.load_batches(spark, src, root, batches=4, stop_after=2)
+    # Made up for the test: a stop while the next batch's marker is written.
+    with open(f"{root}/sales_weekly/_commits/v000000000002.json", "w", encoding="utf-8") as marker:
+        marker.write(broken)
+    out = sales_stream.load_batches(spark, src, root, batches=4)
+    oracle.assert_same(out, oracle.duck(odd_dir), sales_sql.WEEKLY_SALES_SQL, ["brand", "week"])
+
+
+def test_closed_weeks_stay_single_when_files_come_out_of_order(spark, small_dir):
+    src = folder_table(small_dir, "order_lines", 4, "sku")
+    root = tempfile.mkdtemp(prefix="mixweek-late-")
+    many = sales_stream.stream_closed_weeks(spark, src, root, max_files=1)
+    oracle.assert_same(many, oracle.duck(small_dir), stream_sql.ON_TIME_WEEKLY_SALES_SQL, ["brand", "week"])
+    late = spark.read.parquet(f"{root}/late_lines")
+    assert late.count() == late.select("row_id").distinct().count() > 0
