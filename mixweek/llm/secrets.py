@@ -83,27 +83,31 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
                     .alias("secret")))
 
 
-def learn(strings: DataFrame, smoothing: float = 0.5) -> list[float]:
+def learn(strings: DataFrame, smoothing: float = 20) -> list[float]:
     """Log-likelihood ratios of character pairs: random strings against ordinary identifiers.
 
     ``strings`` needs ``string`` and ``secret``. Pairs are counted over all
-    rows; what reaches the driver is one count per pair and label, however
+    distinct strings, so that copied texts don't weigh more; what reaches the driver is one count per pair and label, however
     many rows there are. Without samples of one label its pairs count as
     equally likely.
     """
     pairs = F.explode(F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.col("string").substr(i, F.lit(2))))
-    counts = (strings.where(F.length("string") > 1).select("secret", pairs.alias("pair"))
+    counts = (strings.where(F.length("string") > 1).distinct().select("secret", pairs.alias("pair"))
               .groupBy("secret", "pair").count().collect())
-    size = len(ALPHABET)
-    seen = {True: [smoothing] * size ** 2, False: [smoothing] * size ** 2}
-    for row in counts:
-        first, second = ALPHABET.find(row["pair"][0]), ALPHABET.find(row["pair"][1])
-        if first >= 0 and second >= 0:
-            seen[row["secret"]][first * size + second] += row["count"]
-    logs = {}
-    for label, table in seen.items():
-        totals = [sum(table[k * size:(k + 1) * size]) for k in range(size)]
-        logs[label] = [math.log(n / totals[k // size]) for k, n in enumerate(table)]
+    size, logs = len(ALPHABET), {}
+    for label in (True, False):
+        seen = [0.0] * size ** 2
+        for row in counts:
+            first, second = (ALPHABET.find(c) for c in row["pair"])
+            if row["secret"] == label and first >= 0 and second >= 0:
+                # A pair that one ordinary string has may come from a secret that no pattern knows.
+                seen[first * size + second] += row["count"] - (not label)
+        # Rare pairs lean on how common their second character is.
+        single = [sum(seen[k::size]) + 1 for k in range(size)]
+        share = [n / sum(single) for n in single]
+        totals = [sum(seen[k * size:(k + 1) * size]) for k in range(size)]
+        logs[label] = [math.log((n + smoothing * share[k % size]) / (totals[k // size] + smoothing))
+                       for k, n in enumerate(seen)]
     return [a - b for a, b in zip(logs[True], logs[False])]
 
 
