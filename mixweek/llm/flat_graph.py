@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mixweek import config
 from mixweek.llm import groups, vector_search
+from mixweek.llm.groups import lowest_linked
 from mixweek.llm.vector_search import usable
 
 #: Vectors per cluster aimed at, the most clusters (their centres go to every task), clusters that a
@@ -105,18 +106,36 @@ def search_range(rows: np.ndarray, edges: np.ndarray, least: float, steps: int =
         order = np.argsort(-values, axis=1, kind="stable")[:, :BEAM]
         beam[active], value[active], seen[active] = (np.take_along_axis(x, order, 1) for x in (names, values, marks))
         seen[active] |= value[active] == -np.inf
-    known = frontier = np.unique(np.concatenate(found))
-    while len(frontier):
-        wider = []
-        for at in range(0, len(frontier), 20_000):
-            query, node = np.divmod(frontier[at:at + 20_000], count)
-            pairs = np.unique(query[:, None] * count + edges[node])
-            pairs = pairs[~np.isin(pairs, known, assume_unique=True)]
-            query, node = np.divmod(pairs, count)
-            wider.append(pairs[np.einsum("nd,nd->n", rows[query], rows[node]) >= least])
-        frontier = np.unique(np.concatenate(wider))
-        known = np.union1d(known, frontier)
-    return np.divmod(known, count)
+    return widen(rows, edges, np.unique(np.concatenate(found)), least)
+
+
+def widen(rows: np.ndarray, edges: np.ndarray, found: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Follow edges from what each search has found to all that is in range, for all searches at once.
+
+    Row n of the tables has a bit for each search that has found node n, so
+    that a step along all edges is a union of rows, however many pairs there are.
+    """
+    count = len(rows)
+    near = np.concatenate([np.packbits(rows[at:at + 512] @ rows.T >= least, axis=1) for at in range(0, count, 512)])
+    marks = np.zeros((count, count), bool)
+    query, node = np.divmod(found, count)
+    marks[node, query] = True
+    bits = np.packbits(marks, axis=1)
+    # Edges lead both ways here: pruning may leave a node without any edge towards it.
+    begin, end = np.repeat(np.arange(count), edges.shape[1]), edges.ravel()
+    links = np.unique(np.concatenate((end * count + begin, begin * count + end)))
+    target, source = np.divmod(links, count)
+    starts = np.flatnonzero(np.concatenate(([True], target[1:] != target[:-1])))
+    while True:
+        before = bits.copy()
+        for at in range(0, len(starts), 256):
+            part = starts[at:at + 256]
+            stop = starts[at + 256] if at + 256 < len(starts) else len(target)
+            reached = np.bitwise_or.reduceat(bits[source[part[0]:stop]], part - part[0])
+            bits[target[part]] |= reached & near[target[part]]
+        if (bits == before).all():
+            node, query = np.nonzero(np.unpackbits(bits, axis=1, count=count))
+            return query, node
 
 
 def link_vectors(table: DataFrame, least: float = 0.95, overlap: int = OVERLAP) -> DataFrame:
@@ -197,7 +216,7 @@ def search_block(block: pd.DataFrame, least: float) -> pd.DataFrame:
     a, b = search_range(rows, edges, least)
     pairs = np.unique(np.minimum(a, b) * len(names) + np.maximum(a, b))
     a, b = np.divmod(pairs, len(names))
-    low = groups.lowest_linked(len(names), a, b)
+    low = lowest_linked(len(names), a, b)
     # A pair belongs to the first cluster that both joined, and there to the block of both their chunks.
     kinds, kind = np.unique([" ".join(c) for c in block["clusters"]], return_inverse=True)
     first = np.array([[min(set(x.split()) & set(y.split()), default="") == block["cluster"].iloc[0]

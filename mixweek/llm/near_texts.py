@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mixweek import config
 from mixweek.llm import groups
+from mixweek.llm.groups import lowest_linked
 
 WORDS, LEAST_SIMILARITY, TARGET_RECALL = 5, 0.8, 0.995
 #: Signature values, trees and the longest prefix of a tree. Trees share values, each in its own order.
@@ -199,7 +200,7 @@ def compare_bundle(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     for begin, end in zip(starts, [*starts[1:], len(rows)]):
         a, b = similar_pairs(*shingles(*words.of(list(rows["text"].iloc[begin:end]))), least)
         a, b = a + begin, b + begin
-        low[begin:end] = groups.lowest_linked(end - begin, a - begin, b - begin) + begin
+        low[begin:end] = lowest_linked(end - begin, a - begin, b - begin) + begin
         # Pairs of one chunk meet in several blocks and count in the chunk's own.
         own = (chunk[a] != chunk[b]) | (place[begin, 1] == place[begin, 2])
         links += np.bincount(a[own], copies[b[own]], len(rows)).astype(np.int64)

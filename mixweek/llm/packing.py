@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mixweek import config
 from mixweek.llm import tokens as tokens_module
-from mixweek.llm.tokens import ChunkEncoder, read_definition, tokenizer_folder
+from mixweek.llm.tokens import ChunkEncoder, Definition, read_definition, tokenizer_folder
 
 
 class Limits(NamedTuple):
@@ -44,11 +44,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, longest
     unsigned 32-bit integers. Rows with equal doc_ids are each cut.
     """
     config.pickle_by_value(tokens_module, sys.modules[__name__])
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    definition = docs.sparkSession.sparkContext.broadcast(tuple(read_definition(tokenizer_path)))
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder.shared(definition.value)
+        encoder = ChunkEncoder.shared(Definition(*definition.value))
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(begin, 500), []

@@ -159,16 +159,18 @@ def score(docs: DataFrame, network: Network, name: str = "score") -> DataFrame:
     is scored as the empty text.
     """
     config.pickle_by_value(sys.modules[__name__])
-    model = docs.sparkSession.sparkContext.broadcast(network)
+    weights = docs.sparkSession.sparkContext.broadcast(network.weights)
     docs = docs.drop(name)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Network()
+        model.weights = weights.value
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
                 texts = [(t.as_py() or "").encode() for t in part["text"]]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(model.value.score(texts))], [*part.schema.names, name])
+                    [*part.columns, pa.array(model.score(texts))], [*part.schema.names, name])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(apply, f"{schema}, `{name}` double")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mixweek import config
 from mixweek.llm import tokens as tokens_module
-from mixweek.llm.tokens import ChunkEncoder, read_definition, tokenizer_folder
+from mixweek.llm.tokens import ChunkEncoder, Definition, read_definition, tokenizer_folder
 
 #: Tokens gathered before a shard is closed; one longer document makes a longer shard.
 SHARD_TOKENS = 1 << 21
@@ -146,12 +146,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     empty set of files.
     """
     config.pickle_by_value(tokens_module, _this_module())
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    definition = docs.sparkSession.sparkContext.broadcast(tuple(read_definition(tokenizer_path)))
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        encoder = ChunkEncoder.shared(definition.value)
+        encoder = ChunkEncoder.shared(Definition(*definition.value))
         shard, ids, encoded, size = TaskContext.get().partitionId() << 24, [], [], 0
         out = lambda: pa.RecordBatch.from_pylist([pack_shard(shard, ids, encoded, end_id)], schema=_ARROW)
         for batch in batches:
