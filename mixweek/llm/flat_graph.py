@@ -207,23 +207,27 @@ def search_block(block: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links between the rows of a block, each counted in one block only, and each row's lowest linked row."""
     block = block.sort_values("node", ignore_index=True)
     names, rows = block["node"].to_numpy(), matrix(list(block["unit"]))
-    width = max(map(len, block["neighbours"]))
-    edges = np.repeat(np.arange(len(names))[:, None], width, 1)
-    for k, neighbours in enumerate(block["neighbours"]):
-        place = np.minimum(np.searchsorted(names, neighbours), len(names) - 1)
-        place = place[names[place] == neighbours]  # the others are in other blocks
-        edges[k, :len(place)] = place
+    # Neighbours in other blocks are left out, and the table is as wide as the most that stay.
+    counts = block["neighbours"].map(len).to_numpy()
+    owner, neighbours = np.repeat(np.arange(len(names)), counts), np.concatenate(list(block["neighbours"]))
+    place = np.minimum(np.searchsorted(names, neighbours), len(names) - 1)
+    owner, place = owner[names[place] == neighbours], place[names[place] == neighbours]
+    counts = np.bincount(owner, minlength=len(names))
+    edges = np.repeat(np.arange(len(names))[:, None], counts.max(), 1)
+    edges[owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)] = place
     a, b = search_range(rows, edges, least)
     pairs = np.unique(np.minimum(a, b) * len(names) + np.maximum(a, b))
     a, b = np.divmod(pairs, len(names))
     low = lowest_linked(len(names), a, b)
     # A pair belongs to the first cluster that both joined, and there to the block of both their chunks.
-    kinds, kind = np.unique([" ".join(c) for c in block["clusters"]], return_inverse=True)
-    first = np.array([[min(set(x.split()) & set(y.split()), default="") == block["cluster"].iloc[0]
-                       for y in kinds] for x in kinds])
+    joined, code = np.unique(np.stack(block["clusters"].to_numpy()), return_inverse=True)
+    code = code.reshape(len(names), -1)
+    this, met_before = np.searchsorted(joined, block["cluster"].iloc[0]), np.zeros(len(a), bool)
+    for column in code.T:
+        met_before |= (column[a] < this) & (code[b] == column[a][:, None]).any(1)
     chunk = block["chunk"].to_numpy()
     here = (chunk[a] != chunk[b]) | (block["block_low"].iloc[0] == block["block_high"].iloc[0])
-    own = (a != b) & here & first[kind[a], kind[b]]
+    own = (a != b) & here & ~met_before
     copies = block["copies"].to_numpy()
     links = np.bincount(a[own], copies[b[own]], len(names)) + np.bincount(b[own], copies[a[own]], len(names))
     return pd.DataFrame({"node": names, "links": links.astype(np.int64), "low": names[low]})
