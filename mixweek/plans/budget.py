@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import CHANNEL_ALPHA, CHANNEL_TERMS, new_work_dir
+from mixweek.config import CHANNEL_ALPHA, CHANNEL_TERMS, cut_lineage, new_work_dir
 from mixweek.functions.numbers import safe_ratio
 from mixweek.operators import planning
 from mixweek.plans import model
@@ -98,12 +98,15 @@ def budget_scenarios(spark: SparkSession, base: str) -> DataFrame:
     return alloc.select("brand", "budget_ratio", "channel", "spend", "contribution", "feasible")
 
 
-def plan_forecast(spark: SparkSession, base: str, year: int = FORECAST_YEAR) -> DataFrame:
-    """Forecast channel contributions for the brand's spend in ``year``."""
-    spend = load(spark, base, "media_spend")
-    curves = response_curves(spark, base)
-    plan = spend.where(F.year("period") == year).groupBy("brand", "channel").agg(
-        F.sum("spend").cast("double").alias("plan_spend"))
+def forecast_of(curves: DataFrame, plan: DataFrame) -> DataFrame:
+    """Contribution that each response curve forecasts for a spend plan.
+
+    ``plan`` has ``brand``, ``channel`` and ``spend``, in any number of rows
+    per channel (weeks or campaigns, for instance), which are added up. A
+    channel that the plan leaves out gets no spend; one without a response
+    curve has no forecast and is left out.
+    """
+    plan = plan.groupBy("brand", "channel").agg(F.sum("spend").cast("double").alias("plan_spend"))
     out = curves.join(plan, ["brand", "channel"], "left").withColumn(
         "plan_spend", F.coalesce("plan_spend", F.lit(0.0)))
     forecast = F.col("r0") * F.pow(F.col("plan_spend") / F.col("s0"), F.col("alpha"))
@@ -111,6 +114,13 @@ def plan_forecast(spark: SparkSession, base: str, year: int = FORECAST_YEAR) ->
                       forecast.alias("forecast_contribution"))
 
 
+def plan_forecast(spark: SparkSession, base: str, plan: DataFrame | None = None) -> DataFrame:
+    """Forecast channel contributions for a spend plan, by default each brand's spend in 2016."""
+    if plan is None:
+        plan = load(spark, base, "media_spend").where(F.year("period") == FORECAST_YEAR)
+    return forecast_of(response_curves(spark, base), plan)
+
+
 def scenario_summary_of(plan: DataFrame, avm: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
     per = plan.groupBy("brand", "scenario").agg(F.sum("spend").alias("spend"),
                                                 F.sum("contribution").alias("contribution"))
@@ -129,7 +139,7 @@ def scenario_summary(spark: SparkSession, base: str) -> DataFrame:
     """Spend, contribution, efficiency and total sales of the original and optimised plans."""
     contrib, avm = model_parts(spark, base)
     curves = curves_of(contrib, load(spark, base, "media_spend"))
-    return scenario_summary_of(plan_rows(allocations(curves, [1.0])), avm)
+    return scenario_summary_of(plan_rows(cut_lineage(allocations(curves, [1.0]))), avm)
 
 
 def scenario_spend(spark: SparkSession, base: str) -> DataFrame:

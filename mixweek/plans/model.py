@@ -135,7 +135,7 @@ def transformed_stack(st: DataFrame) -> DataFrame:
 
 def model_fit_transformed(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the coefficients of the regression on transformed media, per brand."""
-    st = transformed_stack(stack.weekly_stack(spark, base))
+    st = transformed_stack(cut_lineage(stack.weekly_stack(spark, base)))
     path = f"{new_work_dir(spark, 'model_fit_transformed')}/coefficients"
     materialize(coefficients(fit(st)), path)
     return spark.read.parquet(path)

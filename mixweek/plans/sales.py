@@ -65,16 +65,14 @@ def order_lines_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_weekly_load(spark: SparkSession, base: str) -> DataFrame:
-    """Write the clean lines, the quarantine and the weekly sales table.
+    """Write the quarantine of invalid lines and the weekly sales table.
 
-    The weekly table is rolled up from the stored clean lines, so the
-    row-id deduplication runs once.
+    The weekly table needs four columns of the order lines, so only those
+    are read and deduplicated for it.
     """
     out = new_work_dir(spark, "sales_weekly_load")
-    paths = write_clean_lines(spark, base, out)
-    clean = spark.read.parquet(paths["order_lines_clean"])
-    weekly = periods.weekly_total(clean, "order_date", "sales", ["brand"])
-    materialize(weekly, f"{out}/sales_weekly")
+    materialize(order_lines_rejects(spark, base), f"{out}/order_lines_rejects")
+    materialize(weekly_sales(spark, base), f"{out}/sales_weekly")
     return spark.read.parquet(f"{out}/sales_weekly")
 
 
@@ -231,6 +229,7 @@ def top_products_orders(spark: SparkSession, base: str, k: int = 10) -> DataFram
 
 
 DESCRIPTIVE_VIEWS = ["year", "region", "state", "category", "sub_category"]
+REPORT_COLUMNS = ["brand", "order_date", "region", "state", "category", "sub_category", "product_name", "sales"]
 
 
 def descriptive_views(lines: DataFrame) -> DataFrame:
@@ -243,16 +242,18 @@ def descriptive_views(lines: DataFrame) -> DataFrame:
 def descriptive_report(spark: SparkSession, base: str) -> DataFrame:
     """Write the descriptive report tables and return the long view table.
 
-    Stores the clean lines once, then one table per view and the two top
-    product lists, all read from the stored lines.
+    Stores the columns of the clean lines that the report uses, then one
+    table per view and the two top product lists, all read from the stored
+    lines. Both lists rank the same stored product totals.
     """
     out = new_work_dir(spark, "descriptive_report")
     lines_path = f"{out}/order_lines_clean"
-    materialize(clean_order_lines(spark, base), lines_path)
+    materialize(clean_order_lines(spark, base, REPORT_COLUMNS), lines_path)
     lines = spark.read.parquet(lines_path)
     long_path = f"{out}/views"
     materialize(descriptive_views(lines), long_path, partition_by=["view"])
-    totals = reports.sales_summary(lines, ["brand", "product_name"])
+    materialize(reports.sales_summary(lines, ["brand", "product_name"]), f"{out}/product_totals")
+    totals = spark.read.parquet(f"{out}/product_totals")
     materialize(reports.top_k(totals, ["brand"], [F.col("sales").desc(),
                                                   F.col("product_name").asc_nulls_last()], 10),
                 f"{out}/top_products_sales")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mixweek.config import new_work_dir
 from mixweek.functions.dates import in_span, is_monday, week_start
-from mixweek.operators import reshape
+from mixweek.operators import cleaning, reshape
 from mixweek.plans import calendar, feeds, sales
 from mixweek.sources import load, materialize
 
@@ -138,7 +138,8 @@ def weekly_stack_inner(spark: SparkSession, base: str) -> DataFrame:
 
 def stack_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Weeks with data out of 208, per advertising brand and source."""
-    parts = [sales.clean_order_lines(spark, base, ["brand", "order_date"])
+    # Copies of a line fall into the same week, so they need no removal by row id here.
+    parts = [load(spark, base, "order_lines").where(cleaning.is_valid_line())
              .select("brand", week_start("order_date").alias("week"), F.lit("sales").alias("source"))]
     for table, col in FEED_DATE.items():
         parts.append(load(spark, base, table).where(is_monday(col))

@@ -1,18 +1,20 @@
-"""Model studies beyond the weekly report: a reproduction of the published
-model's form and a second regression inside channels.
+"""Model studies beyond the weekly report: the sales model on media spend alone,
+and a second regression inside channels.
 
-``published_model_reproduction`` rebuilds the final model's form from order
-lines and the brand's own media spend: weekly sales, the holiday flags, and
-each channel's weekly activity passed through the published lag,
-carry-over and saturation settings. It fits the model per brand and reports
-coefficients, total contributions and the published fit scores (R², MAPE,
-RMSE).
+``published_model_reproduction`` fits the form of the published model to each
+brand's order lines and media spend: weekly sales explained by holiday flags
+and by each channel's weekly activity after lag, carry-over and saturation
+(this library's settings, see ``MODEL_TRANSFORMS``). Consumer confidence, sales
+events and competitor spend are not part of it, so its coefficients are
+estimates for these data, not the published numbers. It reports coefficients,
+total contributions and fit scores (R², MAPE, RMSE).
 
 ``campaign_second_regression`` estimates campaign effectiveness inside the
 search and social channels: weekly sales regressed on the channel's
 campaign activity (search clicks and social impressions by campaign
-bucket), giving sales per unit of each campaign's activity, its modelled
-contribution and, against the campaign's spend, its efficiency.
+bucket), beside the holidays and the activity of all other channels. It gives
+sales per unit of each campaign's activity, its modelled contribution and,
+against the campaign's spend, its efficiency.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import CHANNEL_TERMS
+from mixweek.config import CHANNEL_TERMS, cut_lineage
 from mixweek.functions.dates import in_span
 from mixweek.functions.numbers import safe_ratio
 from mixweek.operators import media as media_ops
@@ -29,8 +31,8 @@ from mixweek.plans import calendar, feeds, sales
 from mixweek.plans.media import MODEL_TRANSFORMS, lookup
 from mixweek.sources import load
 
-# Published transform settings per channel (lag, retention, power), keyed by
-# the channel names media_spend uses.
+# Transform settings per channel (lag, retention, power), keyed by the channel
+# names media_spend uses.
 CHANNEL_TRANSFORMS = {CHANNEL_TERMS[v]: p for v, p in MODEL_TRANSFORMS.items()}
 PUBLISHED_TERMS = ["july_4th", "black_friday", "national_tv_grp", "paid_search", "wechat",
                    "magazine_grp", "display_impressions", "facebook_impressions"]
@@ -107,8 +109,11 @@ SECOND_MODEL_BUCKETS = {
 def campaign_second_regression(spark: SparkSession, base: str) -> DataFrame:
     """Sales per unit of campaign activity inside search and social, by brand.
 
-    For each brand and channel: weekly sales regressed on the channel's
-    campaign activity columns; effectiveness is the campaign's coefficient,
+    For each brand and channel: weekly sales regressed on the holidays, the
+    other channels' activity and the channel's campaign activity columns, so
+    that campaigns aren't credited with what the others sold. A campaign whose
+    activity the terms before it determine has null estimates. Brands without
+    media spend are left out. Effectiveness is the campaign's coefficient,
     contribution the coefficient times its activity over the span, and
     efficiency the contribution per unit of the campaign's spend.
     """
@@ -116,16 +121,17 @@ def campaign_second_regression(spark: SparkSession, base: str) -> DataFrame:
     social = feeds.social_buckets(spark, base)
     sources = {"Paid Search": search, "Facebook": social}
     spend = load(spark, base, "media_spend")
+    modelled = cut_lineage(published_model_table(spark, base))
+    term_of = {c: t for t, c in CHANNEL_TERMS.items()}
     out = None
     for channel, buckets in SECOND_MODEL_BUCKETS.items():
         feed = sources[channel].where(in_span("week"))
-        brands = feed.select("brand").distinct()
-        sales_rows = weekly_sales_spine(spark, base, brands)
-        rows = sales_rows.join(feed.select("brand", "week", *buckets), ["brand", "week"], "left") \
+        rows = modelled.join(feed.select("brand").distinct(), "brand", "left_semi").join(feed.select("brand", "week", *buckets), ["brand", "week"], "left") \
             .fillna(0, subset=list(buckets))
         terms = list(buckets)
-        fitted = regression.fit_models(rows, ["brand"], "sales", {1: terms}).where(
-            F.col("term") != regression.INTERCEPT)
+        controls = [t for t in PUBLISHED_TERMS if t != term_of[channel]]
+        fitted = regression.fit_models(rows, ["brand"], "sales", {1: controls + terms}).where(
+            F.col("term").isin(terms))
         activity = rows.groupBy("brand").agg(*[F.sum(F.col(b).cast("double")).alias(b) for b in terms]) \
             .unpivot(["brand"], terms, "term", "activity")
         campaign_spend = spend.where((F.col("channel") == channel) & in_span("period")) \

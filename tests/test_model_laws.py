@@ -112,8 +112,9 @@ def test_plan_keeps_total_and_bounds(spark, small_dir):
 
 def test_forecast_at_current_spend_returns_r0(spark, small_dir):
     curves = budget.response_curves(spark, small_dir).where(F.col("r0").isNotNull())
-    out = curves.withColumn("f", F.col("r0") * F.pow(F.col("s0") / F.col("s0"), F.col("alpha"))).collect()
-    assert all(r["f"] == pytest.approx(r["r0"]) for r in out)
+    current = curves.select("brand", "channel", F.col("s0").alias("spend"))
+    out = budget.forecast_of(curves, current).collect()
+    assert out and all(r["forecast_contribution"] == pytest.approx(r["r0"]) for r in out)
 
 
 def test_grid_search_matches_brute_force(spark, small_dir):
