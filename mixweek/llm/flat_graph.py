@@ -4,8 +4,10 @@ Vectors are dealt to clusters that overlap. Each cluster builds a graph whose
 edges are pruned to a few neighbours in diverse directions; a vector's edges
 from all its clusters are united. Every vector is then searched for greedily
 from its cluster's medoid, and from what is in range the search goes on to all
-that is in range. Links are verified in double precision, and recall is
-measured against brute force on a sample.
+that is in range. What it finds also belongs to other clusters, and the search
+follows it there, round by round, until it meets nothing new. Links are
+verified in double precision, and recall is measured against brute force on a
+sample.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,6 @@ from pyspark.sql import functions as F
 
 from mixweek import config
 from mixweek.llm import groups, vector_search
-from mixweek.llm.groups import lowest_linked
 from mixweek.llm.vector_search import usable
 
 #: Vectors per cluster aimed at, the most clusters (their centres go to every task), clusters that a
@@ -138,14 +140,15 @@ def widen(rows: np.ndarray, edges: np.ndarray, found: np.ndarray, least: float)
             return query, node
 
 
-def link_vectors(table: DataFrame, least: float = 0.95, overlap: int = OVERLAP) -> DataFrame:
+def link_vectors(table: DataFrame, least: float = 0.95, overlap: int | None = OVERLAP) -> DataFrame:
     """Each vector's number of near duplicates and its group.
 
     ``table`` needs ``vec_id`` (unique) and ``embedding``; other columns are
     ignored. Returns every row's vec_id, n_links (vectors with a cosine of
     ``least`` or more), component_id (smallest vec_id reachable by links) and
     kept. Vectors that are null, zero, or hold null or non-finite numbers, and
-    vectors of different lengths, are not linked.
+    vectors of different lengths, are not linked. Without an ``overlap`` all
+    vectors of equal length are compared, which finds every link.
     """
     config.pickle_by_value(vector_search, groups, sys.modules[__name__])
     # Equal directions are one node; their number of copies counts in the links.
@@ -153,13 +156,20 @@ def link_vectors(table: DataFrame, least: float = 0.95, overlap: int = OVERLAP)
     nodes = copies.groupBy("size", "key").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"),
                                               F.first("unit").alias("unit"))
     nodes = config.cut_lineage(nodes, "nodes")
-    blocks = deal_to_clusters(nodes, overlap)
-    edges = blocks.groupBy("cluster", "block_low", "block_high").applyInPandas(
-        build_block, "node long, neighbours array<long>")
-    united = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    found = config.cut_lineage(
-        blocks.join(united, "node").groupBy("cluster", "block_low", "block_high").applyInPandas(
-            lambda block: search_block(block, least), "node long, links long, low long"), "found")
+    members = deal_to_clusters(nodes, overlap or 1)
+    homes = members.where("cluster = home").drop("cluster")
+    if overlap:
+        sizes = members.groupBy("cluster").agg(F.count("*").alias("n"))
+        blocks = groups.in_blocks(members, sizes, "cluster", "node", BLOCK_ROWS)
+        edges = blocks.groupBy("cluster", "block_low", "block_high").applyInPandas(
+            build_block, "node long, neighbours array<long>")
+        united = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+        reached = blocks.join(united, "node").groupBy("cluster", "block_low", "block_high").applyInPandas(
+            lambda block: search_block(block, least), "node long, cells array<long>")
+    else:
+        cells = homes.groupBy("size").agg(F.collect_set("home").alias("cells"))
+        reached = homes.select("node", "size").join(cells, "size").select("node", "cells")
+    found = visit_cells(homes, reached, least)
     together = groups.components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     result = (nodes.join(links, "node", "left").join(together.withColumnRenamed("id", "node"), "node", "left")
@@ -173,7 +183,7 @@ def link_vectors(table: DataFrame, least: float = 0.95, overlap: int = OVERLAP)
 
 
 def deal_to_clusters(nodes: DataFrame, overlap: int) -> DataFrame:
-    """Nodes with the clusters they join, in blocks of bounded size. Centres are a bounded, hashed sample."""
+    """Nodes, once for each cluster they join; ``home`` is the nearest. Centres are a bounded, hashed sample."""
     wanted = max(1, min(MOST_CLUSTERS, math.ceil(nodes.count() / CLUSTER_ROWS)))
     sample = nodes.select("size", "unit", F.xxhash64("key").alias("order")).orderBy("order").limit(wanted).collect()
     centres: dict[int, list[bytes]] = {}
@@ -188,14 +198,13 @@ def deal_to_clusters(nodes: DataFrame, overlap: int) -> DataFrame:
                 if size in centres:
                     likeness = -(matrix(list(part["unit"])) @ matrix(centres[size]).T)
                     names = np.argsort(likeness, axis=1, kind="stable")[:, :overlap]
-                part = part.assign(clusters=[[f"{size}:{k}" for k in sorted(n)] for n in names])
+                names = names + 1 + size * (MOST_CLUSTERS + 1)
+                part = part.assign(home=names[:, 0], clusters=list(names))
                 yield pa.RecordBatch.from_pandas(part, preserve_index=False)
 
     joined = nodes.select("node", "size", "copies", "unit").mapInArrow(
-        assign, "node long, size int, copies long, unit binary, clusters array<string>")
-    members = config.cut_lineage(joined.withColumn("cluster", F.explode("clusters")), "clusters")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"))
-    return groups.in_blocks(members, sizes, "cluster", "node", BLOCK_ROWS)
+        assign, "node long, size int, copies long, unit binary, home long, clusters array<long>")
+    return config.cut_lineage(joined.withColumn("cluster", F.explode("clusters")), "clusters")
 
 
 def build_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -204,7 +213,7 @@ def build_block(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def search_block(block: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between the rows of a block, each counted in one block only, and each row's lowest linked row."""
+    """The clusters that a search for each row leads to: all that the rows it finds have joined."""
     block = block.sort_values("node", ignore_index=True)
     names, rows = block["node"].to_numpy(), matrix(list(block["unit"]))
     # Neighbours in other blocks are left out, and the table is as wide as the most that stay.
@@ -216,25 +225,89 @@ def search_block(block: pd.DataFrame, least: float) -> pd.DataFrame:
     edges = np.repeat(np.arange(len(names))[:, None], counts.max(), 1)
     edges[owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)] = place
     a, b = search_range(rows, edges, least)
-    pairs = np.unique(np.minimum(a, b) * len(names) + np.maximum(a, b))
-    a, b = np.divmod(pairs, len(names))
-    low = lowest_linked(len(names), a, b)
-    # A pair belongs to the first cluster that both joined, and there to the block of both their chunks.
+    a, b = a[a != b], b[a != b]
+    a, b = np.concatenate((a, b)), np.concatenate((b, a))
     joined, code = np.unique(np.stack(block["clusters"].to_numpy()), return_inverse=True)
-    code = code.reshape(len(names), -1)
-    this, met_before = np.searchsorted(joined, block["cluster"].iloc[0]), np.zeros(len(a), bool)
-    for column in code.T:
-        met_before |= (column[a] < this) & (code[b] == column[a][:, None]).any(1)
-    chunk = block["chunk"].to_numpy()
-    here = (chunk[a] != chunk[b]) | (block["block_low"].iloc[0] == block["block_high"].iloc[0])
-    own = (a != b) & here & ~met_before
-    copies = block["copies"].to_numpy()
-    links = np.bincount(a[own], copies[b[own]], len(names)) + np.bincount(b[own], copies[a[own]], len(names))
-    return pd.DataFrame({"node": names, "links": links.astype(np.int64), "low": names[low]})
+    reached = np.zeros((len(names), len(joined)), bool)
+    for column in code.reshape(len(names), -1).T:
+        reached[a, column[b]] = True
+    some = reached.any(1)
+    return pd.DataFrame({"node": names[some], "cells": pd.Series([joined[row] for row in reached[some]], dtype=object)})
+
+
+def visit_cells(homes: DataFrame, reached: DataFrame, least: float) -> DataFrame:
+    """Compare each node with all nodes at home in the clusters it reached, and go on from what it finds.
+
+    Returns node, links (copies counted) and the lowest node linked to it, by
+    parts. A cluster is visited once by a node, so each link counts once from
+    either side; whoever is found looks back.
+    """
+    cells = lambda rows: rows.select("node", F.explode("cells").alias("cell")).distinct()
+    fresh, known, parts = config.cut_lineage(cells(reached), "visits"), None, []
+    sizes = homes.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("chunks"))
+    sizes = config.cut_lineage(sizes, "sizes")
+    part = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
+    while not fresh.isEmpty():
+        known = fresh if known is None else known.union(fresh)
+        rows = homes.join(known.groupBy("node").agg(F.collect_list("cell").alias("known")), "node", "left")
+        # Visitors and residents of a cluster are both cut into chunks, and each pair of chunks meets.
+        visits = fresh.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("crowds")).join(sizes, "cell")
+        visitors = (rows.join(fresh, "node").join(visits, "cell")
+                    .withColumn("crowd", part("crowds")).withColumn("chunk", every("chunks")))
+        residents = (rows.withColumn("cell", F.col("home")).join(visits, "cell")
+                     .withColumn("chunk", part("chunks")).withColumn("crowd", every("crowds")))
+        both = visitors.withColumn("visits", F.lit(True)).unionByName(residents.withColumn("visits", F.lit(False)))
+        found = config.cut_lineage(both.groupBy("cell", "crowd", "chunk").applyInPandas(
+            lambda rows: meet(rows[rows["visits"]], rows[~rows["visits"]], least),
+            "node long, links long, low long, cells array<long>"), "found")
+        parts.append(found.select("node", "links", "low"))
+        fresh = config.cut_lineage(cells(found).join(known, ["node", "cell"], "left_anti"), "visits")
+    if not parts:
+        return homes.limit(0).select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("low"))
+    return reduce(DataFrame.union, parts)
+
+
+def meet(visitors: pd.DataFrame, residents: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links of visitors to residents, each row's lowest linked node, and clusters that a row has yet to visit."""
+    if visitors.empty or residents.empty:
+        return pd.DataFrame({"node": [], "links": [], "low": [], "cells": []}, dtype=object)
+    left, right = visitors["node"].to_numpy(), residents["node"].to_numpy()
+    near = matrix(list(visitors["unit"])) @ matrix(list(residents["unit"])).T >= least
+    near &= left[:, None] != right
+    links = near.astype(float) @ residents["copies"].to_numpy(float)
+    low, low_right, none = left, right, np.iinfo(np.int64).max
+    while True:
+        before = low, low_right
+        low = np.minimum(low, np.where(near, low_right, none).min(1))
+        low_right = np.minimum(low_right, np.where(near, low[:, None], none).min(0))
+        if (low == before[0]).all() and (low_right == before[1]).all():
+            break
+    ahead = unvisited(near, residents["clusters"], visitors["known"])
+    back = unvisited(near.T, visitors["home"].map(lambda home: [home]), residents["known"])
+    out = pd.DataFrame({"node": np.concatenate((left, right)), "low": np.concatenate((low, low_right)),
+                        "links": np.concatenate((links, np.zeros(len(right)))).astype(np.int64),
+                        "cells": pd.Series(ahead + back, dtype=object)})
+    return out[np.concatenate((near.any(1), near.any(0)))][["node", "links", "low", "cells"]]
+
+
+def unvisited(near: np.ndarray, clusters: pd.Series, known: pd.Series) -> list[np.ndarray]:
+    """For each row of ``near``, the clusters of what it found, without those it knows."""
+    joined, code = np.unique(np.stack(clusters.to_numpy()), return_inverse=True)
+    table = np.zeros((len(clusters), len(joined)), np.float32)
+    for column in code.reshape(len(clusters), -1).T:
+        table[np.arange(len(clusters)), column] = 1
+    reached = near.astype(np.float32) @ table > 0
+    return [np.setdiff1d(joined[row], () if old is None else old) if row.any() else joined[:0]
+            for row, old in zip(reached, known)]
 
 
 def recall(table: DataFrame, linked: DataFrame, least: float = 0.95, sample_rows: int = 500) -> float:
-    """The share of true links that ``linked`` has, for a hashed sample of vectors against all vectors."""
+    """The share of its true links that a vector has in ``linked``, on average over a hashed sample.
+
+    The sample is compared with all vectors. Vectors with few links weigh as
+    much as those with many; vectors without links don't count.
+    """
     units = unit_vectors(table)
     sample = units.orderBy(F.xxhash64("vec_id", F.lit(3)), "vec_id").limit(sample_rows).collect()
     by_size: dict[int, tuple[list, list]] = {}
@@ -251,16 +324,20 @@ def recall(table: DataFrame, linked: DataFrame, least: float = 0.95, sample_rows
                     yield pa.RecordBatch.from_pydict({"vec_id": by_size[size][0], "n": near})
 
     true = units.mapInArrow(count, "vec_id long, n long").groupBy("vec_id").agg((F.sum("n") - 1).alias("n"))
-    row = true.join(linked, "vec_id").agg(F.sum("n").alias("all"), F.sum(F.least("n", "n_links")).alias("found")).first()
-    return row["found"] / row["all"] if row["all"] else 1.0
+    share = true.where("n > 0").join(linked, "vec_id").agg(F.avg(F.least("n", "n_links") / F.col("n"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_vectors(spark: SparkSession, data_dir: str, least_recall: float = 0.95) -> DataFrame:
-    """Near duplicates among all embeddings. If the audit finds too many links missing, clusters overlap more."""
+    """Near duplicates among all embeddings.
+
+    If the audit finds too many links missing, clusters overlap more, and if
+    that doesn't help, all vectors are compared.
+    """
     table, overlap = spark.read.parquet(f"{data_dir}/embeddings.parquet"), OVERLAP
     while True:
         linked = config.cut_lineage(link_vectors(table, overlap=overlap), "linked")
         found = recall(table, linked)
-        if found >= least_recall or overlap >= 4 * OVERLAP:
+        if found >= least_recall or overlap is None:
             return linked.withColumn("audited_recall", F.lit(found))
-        overlap *= 2
+        overlap = 2 * overlap if overlap < 4 * OVERLAP else None

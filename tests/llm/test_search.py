@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mixweek.llm import flat_graph, near_texts, vector_search
 
@@ -54,6 +55,33 @@ def test_near_vectors_link_as_brute_force_does(vectors):
     assert flat_graph.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_near_vectors_are_linked_across_clusters(monkeypatch, spark):
+    monkeypatch.setattr(flat_graph, "CLUSTER_ROWS", 20)
+    monkeypatch.setattr(flat_graph, "BLOCK_ROWS", 30)
+    random = np.random.default_rng(9)
+    hot = random.normal(size=16) + random.normal(scale=0.03, size=(900, 16))
+    rows = np.concatenate((hot, random.normal(size=(100, 16))))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    units = rows / np.linalg.norm(rows, axis=1)[:, None]
+    expected = {i: int(n) - 1 for i, n in enumerate((units @ units.T >= 0.95).sum(1))}
+    assert expected[0] > 800
+    for overlap in (3, None):
+        found = flat_graph.link_vectors(table, overlap=overlap).collect()
+        assert {r.vec_id: r.n_links for r in found} == expected
+        assert {r.component_id for r in found if r.vec_id < 900} == {0}
+
+
+def test_too_low_a_recall_is_not_returned(monkeypatch, spark, tmp_path):
+    pairs = [(i, [1.0, float(i // 2 * 9)]) for i in range(4)] + [(i, [-1.0, i / 1e5]) for i in range(4, 40)]
+    spark.createDataFrame(pairs, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    table, link = spark.read.parquet(f"{tmp_path}/embeddings.parquet"), flat_graph.link_vectors
+    lossy = link(table).withColumn("n_links", F.when(F.col("vec_id") < 4, 0).otherwise(F.col("n_links")))
+    assert flat_graph.recall(table, lossy) == pytest.approx(0.9)  # four of forty vectors lack their only link
+    monkeypatch.setattr(flat_graph, "link_vectors", lambda table, overlap: lossy if overlap else link(table, overlap=None))
+    rows = flat_graph.near_vectors(spark, str(tmp_path)).collect()
+    assert {r.audited_recall for r in rows} == {1.0} and all(r.n_links for r in rows)
+
+
 def test_near_texts_link_as_brute_force_does(spark, odd_texts):
     random = np.random.default_rng(6)
     texts = [r.text for r in odd_texts.collect()]
