@@ -1,9 +1,10 @@
 """Find credentials in texts, by known patterns and by how random a string looks.
 
-Two first-order Markov models of characters are counted over the whole corpus:
-one of the strings that the known patterns mark as secret, one of the other
-long identifiers. A long string that the first explains far better than the
-second is reported too. All work is done by Spark's own expressions.
+Two first-order Markov models of characters are counted: one of random strings
+over every alphabet that keys use, one of the corpus' long strings that no known
+pattern marks as secret, and of identifiers built from them. A long string that
+the first explains far better than the second is reported too. All work is done
+by Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,12 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Shortest strings that are learned from and that are judged, and the log-likelihood ratio per
 #: character from which a string counts as random.
-LEARNED_FROM, JUDGED_FROM, LEAST_RATIO = 12, 20, 0.5
+LEARNED_FROM, JUDGED_FROM, LEAST_RATIO = 12, 20, 1.0
+#: Alphabets of keys, and the number and length of random strings over each that are learned from.
+_UPPER, _LOWER, _DIGITS = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
+KEY_ALPHABETS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER, _UPPER, _LOWER + _DIGITS, _UPPER + _DIGITS,
+                 _UPPER + _LOWER, ALPHABET[:62], ALPHABET[:62] + "+/", ALPHABET[:62] + "_-")
+SAMPLES, SAMPLE_LENGTH = 1000, 40
 
 SPANS = "array<struct<start:int,end:int,kind:int>>"
 
@@ -83,16 +89,45 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
                     .alias("secret")))
 
 
+def random_strings(spark: SparkSession) -> DataFrame:
+    """Equally many random strings over each alphabet of keys, the same in every run."""
+    letters = F.get(F.array(*map(F.lit, KEY_ALPHABETS)), F.pmod("id", F.lit(len(KEY_ALPHABETS))).cast("int"))
+    pick = lambda i: F.col("letters").substr(
+        F.pmod(F.xxhash64("id", i), F.length("letters")).cast("int") + 1, F.lit(1))
+    return spark.range(SAMPLES * len(KEY_ALPHABETS)).withColumn("letters", letters).select(
+        F.array_join(F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_LENGTH)), pick), "").alias("string"))
+
+
+def identifiers(strings: DataFrame) -> DataFrame:
+    """Identifiers in common styles, built from the letters of ordinary strings.
+
+    A corpus of plain prose has few of its own, and those would look random.
+    """
+    letters = F.regexp_replace("string", "[^A-Za-z]", "")
+    number = lambda below: F.pmod(F.xxhash64("string", F.lit(below)), F.lit(below)).cast("string")
+    a, b, c = letters.substr(1, 4), letters.substr(5, 4), F.substring(letters, 9, 1000)
+    day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), number(14_000).cast("int")), "yyyy-MM-dd")
+    styles = (F.concat_ws("_", a, b, c, number(10_000)), F.concat(F.initcap(a), F.initcap(b), F.initcap(c), number(100)),
+              F.concat(F.initcap(b), F.initcap(c)), F.concat_ws("-", a, b, c, day),
+              F.concat(F.lit("/"), F.concat_ws("/", a, b, c), F.lit("/v"), number(10), F.lit("/")),
+              F.upper(F.concat(a, F.lit("_"), b, F.lit("="), number(1000), F.lit("+"), c)))
+    return strings.where(F.length(letters) >= LEARNED_FROM).select(F.explode(F.array(*styles)).alias("string"))
+
+
 def learn(strings: DataFrame, smoothing: float = 20) -> list[float]:
     """Log-likelihood ratios of character pairs: random strings against ordinary identifiers.
 
-    ``strings`` needs ``string`` and ``secret``. Pairs are counted over all
-    distinct strings, so that copied texts don't weigh more; what reaches the driver is one count per pair and label, however
-    many rows there are. Without samples of one label its pairs count as
-    equally likely.
+    ``strings`` needs ``string`` and ``secret``; secret ones are left out, as
+    their alphabets are those that the known patterns happen to find. Pairs are
+    counted over all distinct strings, so that copied texts don't weigh more;
+    what reaches the driver is one count per pair and label, however many rows
+    there are. Without ordinary strings their pairs count as equally likely.
     """
+    ordinary = strings.where(~F.col("secret")).select("string").distinct()
+    strings = (ordinary.union(identifiers(ordinary)).withColumn("secret", F.lit(False))
+               .union(random_strings(strings.sparkSession).withColumn("secret", F.lit(True))))
     pairs = F.explode(F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.col("string").substr(i, F.lit(2))))
-    counts = (strings.where(F.length("string") > 1).distinct().select("secret", pairs.alias("pair"))
+    counts = (strings.where(F.length("string") > 1).select("secret", pairs.alias("pair"))
               .groupBy("secret", "pair").count().collect())
     size, logs = len(ALPHABET), {}
     for label in (True, False):
