@@ -1,10 +1,10 @@
-"""Near-duplicate texts: five-word shingles, a MinHash LSH forest, and exact verification.
+"""Near-duplicate texts: five-word shingles, MinHash prefixes, and exact verification.
 
-Every text gets a MinHash signature. A tree of the forest orders texts by a
-sequence of signature values; texts with a common prefix are candidates. The
-prefix is shortened from its full length until pairs at the least similarity
-meet in at least one tree with the target probability. Candidates that hang
-together are then compared exactly, by their full sets of shingles.
+Every text gets a MinHash signature for each of several trees. Texts whose
+signatures in a tree have a common prefix are candidates. The prefix is as long
+as it can be for pairs at the least similarity to meet in at least one tree
+with the target probability. Candidates that hang together are then compared
+exactly, by their full sets of shingles.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from mixweek.llm import groups
 from mixweek.llm.groups import lowest_linked
 
 WORDS, LEAST_SIMILARITY, TARGET_RECALL = 5, 0.8, 0.995
-#: Signature values, trees and the longest prefix of a tree. Trees share values, each in its own order.
-VALUES, TREES, LONGEST_PREFIX = 96, 24, 10
+#: Trees and the longest prefix of one. Each tree has signature values of its own, so that trees fail independently.
+TREES, LONGEST_PREFIX = 24, 10
 #: Texts that one task compares at most from each side, and characters of texts it gathers about.
 BLOCK_ROWS, BUNDLE_CHARS = 400, 8_000_000
 #: Characters hashed together; a longer text makes a longer batch.
@@ -85,21 +85,21 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, words: int = WORDS) -> tupl
     return mix(sums[keep]), np.bincount(owner[keep], minlength=len(counts))
 
 
-def signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """MinHash signatures of texts with at least one shingle each."""
+def signatures(values: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """MinHash signatures of texts with at least one shingle each: ``length`` values for every tree."""
     random = np.random.default_rng(1)
-    factors = random.integers(0, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1)
-    shifts = random.integers(0, 1 << 32, VALUES, dtype=np.uint32)
+    factors = random.integers(0, 1 << 32, TREES * length, dtype=np.uint32) | np.uint32(1)
+    shifts = random.integers(0, 1 << 32, TREES * length, dtype=np.uint32)
     starts, small = np.cumsum(counts) - counts, (values >> np.uint64(32)).astype(np.uint32)
     return np.stack([np.minimum.reduceat(small * a + b, starts) for a, b in zip(factors, shifts)], 1)
 
 
 def tree_keys(signature: np.ndarray, length: int) -> np.ndarray:
-    """For each text and tree, a hash of the tree's number and of its first ``length`` signature values."""
-    random, keys = np.random.default_rng(2), []
+    """For each text and tree, a hash of the tree's number and of its ``length`` signature values."""
+    keys = []
     for tree in range(TREES):
         key = np.full(len(signature), tree + 1, np.uint64)
-        for place in random.permutation(VALUES)[:LONGEST_PREFIX][:length]:
+        for place in range(tree * length, (tree + 1) * length):
             key = mix(key * _MULTIPLIER + signature[:, place])
         keys.append(key)
     return np.stack(keys, 1).view(np.int64)
@@ -117,7 +117,7 @@ def sign(docs: DataFrame, length: int) -> DataFrame:
             full = np.flatnonzero(counts)
             keys = np.zeros((0, TREES), np.int64)
             if len(full):
-                keys = tree_keys(signatures(*shingles(hashes, counts[full])), length)
+                keys = tree_keys(signatures(*shingles(hashes, counts[full]), length), length)
             raw = [hashes[end - count:end].tobytes() for end, count in zip(ends, counts)]
             offsets = np.concatenate(([0], np.cumsum(np.where(counts, TREES, 0)))).astype(np.int32)
             return pa.RecordBatch.from_arrays(

@@ -106,6 +106,15 @@ def test_near_texts_link_as_brute_force_does(spark, odd_texts):
     assert near_texts.link_texts(docs.limit(0)).count() == 0
 
 
+def test_texts_at_the_least_similarity_become_candidates():
+    random, pairs, length = np.random.default_rng(11), 4000, near_texts.prefix_length()
+    shared = random.integers(0, 1 << 63, (pairs, 1, 80), dtype=np.uint64).repeat(2, 1)
+    own = random.integers(0, 1 << 63, (pairs, 2, 10), dtype=np.uint64)
+    values = np.concatenate((shared, own), 2).ravel()  # 80 of 100 shingles are common
+    keys = near_texts.tree_keys(near_texts.signatures(values, np.full(2 * pairs, 90), length), length)
+    assert (keys[::2] == keys[1::2]).any(1).mean() >= near_texts.TARGET_RECALL - 0.003
+
+
 def test_blocks_bring_every_pair_together_once(monkeypatch, spark):
     monkeypatch.setattr(near_texts, "BLOCK_ROWS", 7)
     words = [f"w{k}" for k in range(200)]
