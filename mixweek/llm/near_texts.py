@@ -181,7 +181,9 @@ def link_texts(docs: DataFrame, least: float = LEAST_SIMILARITY, target: float =
 def compare(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
     """Exact links within groups of candidates: doc_id, links (copies counted) and the lowest linked doc_id."""
     sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    bundles = max(1, math.ceil((members.agg(F.sum("chars")).first()[0] or 0) / BUNDLE_CHARS))
+    # A text of a large group goes to as many blocks as the group has chunks.
+    gathered = sizes.agg(F.sum(F.col("chars") * F.ceil(F.col("n") / BLOCK_ROWS))).first()[0] or 0
+    bundles = max(1, math.ceil(gathered / BUNDLE_CHARS))
     blocks = groups.in_blocks(members, sizes, "component", "copy_of", BLOCK_ROWS)
     # Small groups share a task, blocks of large groups are spread.
     bundle = F.pmod(F.xxhash64("component", "block_low", "block_high"), F.lit(bundles))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mixweek.llm import flat_graph, near_texts, vector_search
+from mixweek import config
+from mixweek.llm import flat_graph, groups, near_texts, vector_search
 
 NAN = float("nan")
 
@@ -115,6 +116,19 @@ def test_texts_at_the_least_similarity_become_candidates():
     assert (keys[::2] == keys[1::2]).any(1).mean() >= near_texts.TARGET_RECALL - 0.003
 
 
+def test_tasks_stay_bounded_however_large_a_group_is(monkeypatch, spark):
+    monkeypatch.setattr(near_texts, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(near_texts, "BUNDLE_CHARS", 2000)
+    monkeypatch.setattr(near_texts, "compare_bundle", lambda rows, least: rows[["copy_of"]].head(1).assign(
+        links=rows["text"].str.len().sum(), low=0).rename(columns={"copy_of": "doc_id"}))
+    config.pickle_by_value(groups, near_texts)
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("x" * 100).alias("text"))
+    members = docs.select(F.col("doc_id").alias("copy_of"), F.lit(0).alias("component"), F.lit(1).alias("copies"),
+                          F.lit(100).alias("chars"))
+    gathered = [r.links for r in near_texts.compare(docs, members, 0.8).collect()]
+    assert sum(gathered) == 400 * 100 * 40 and max(gathered) <= 10 * 2000
+
+
 def test_blocks_bring_every_pair_together_once(monkeypatch, spark):
     monkeypatch.setattr(near_texts, "BLOCK_ROWS", 7)
     words = [f"w{k}" for k in range(200)]
