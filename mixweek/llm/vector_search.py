@@ -120,6 +120,12 @@ def whole_numbers(rows: np.ndarray) -> np.ndarray:
     return np.floor(256.0 * rows)
 
 
+def vectors_of(table: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """A small table's usable ids and vectors by dimension."""
+    rows = table.select("vec_id", "embedding").toArrow().combine_chunks()
+    return usable(*(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns))
+
+
 def top_products(data: DataFrame, queries: DataFrame, k: int = 5,
                  queries_at_once: int = QUERIES_AT_ONCE) -> DataFrame:
     """Each query's ``k`` rows of ``data`` with the highest inner product: query_id, rank, vec_id, score.
@@ -133,16 +139,15 @@ def top_products(data: DataFrame, queries: DataFrame, k: int = 5,
     config.pickle_by_value(sys.modules[__name__])
     spark = data.sparkSession
     batches = max(1, math.ceil(queries.count() / queries_at_once))
-    results = []
+    block, results = vectors_of(data.limit(queries_at_once)), []
     for number in range(batches):
         batch = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(batches)) == number).select("vec_id", "embedding")
-        rows = batch.toArrow().combine_chunks()
-        columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns]
         searches = {}
-        for size, (ids, vectors) in usable(*columns).items():
-            # The queries are data as well: among themselves they find scores that all data can only raise.
+        for size, (ids, vectors) in vectors_of(batch).items():
+            # In a first block of the data, queries find scores that all data can only raise.
             first = Search(ids, whole_numbers(vectors), k)
-            first.add(ids, first.rows)
+            if size in block:
+                first.add(block[size][0], whole_numbers(block[size][1]))
             searches[size] = (ids, first.rows, first.scores[:, -1])
         sent = spark.sparkContext.broadcast(searches)
         results.append(data.select("vec_id", "embedding").mapInArrow(

@@ -40,6 +40,15 @@ def test_search_equals_brute_force(vectors):
     assert vector_search.top_products(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_need_not_be_data(spark):
+    data = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id long, embedding array<double>")
+    # The queries are far longer than the data, so that they score higher with each other than with any of it.
+    queries = spark.createDataFrame([(100 + i, [1000.0 + i, 0.0]) for i in range(8)], data.schema)
+    found = vector_search.top_products(data, queries, 3).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [
+        (100 + i, rank, 30 - rank) for i in range(8) for rank in (1, 2, 3)]
+
+
 def test_near_vectors_link_as_brute_force_does(vectors):
     ids, rows = usable(vectors)
     keep = np.linalg.norm(rows, axis=1) > 0
