@@ -26,9 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and all others."""
-    repeated = near_texts.link_texts(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, and all others.
+
+    Rows are told apart by a key of their own, as ids may repeat or be null.
+    """
+    keyed = config.cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    linked = near_texts.link_texts(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (keyed.select("_row", "doc_id").join(linked.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+             .groupBy("class_id").agg(F.min_by("_row", order).alias("_row")))
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mixweek import config
 from mixweek.llm import flat_graph, groups, near_texts, vector_search
 
@@ -125,6 +126,14 @@ def test_texts_at_the_least_similarity_become_candidates():
     assert (keys[::2] == keys[1::2]).any(1).mean() >= near_texts.TARGET_RECALL - 0.003
 
 
+def test_one_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (9, "m n o p q r"),
+            (3, "m n o p q r"), (None, "m n o p q r"), (7, "s t u v w x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 7), ("g", None), ("m", 3), ("s", 7)]
+
+
 def test_tasks_stay_bounded_however_large_a_group_is(monkeypatch, spark):
     monkeypatch.setattr(near_texts, "BLOCK_ROWS", 10)
     monkeypatch.setattr(near_texts, "BUNDLE_CHARS", 2000)
