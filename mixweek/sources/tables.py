@@ -20,6 +20,7 @@ SCHEMAS: dict[str, str] = {
         "category STRING, sub_category STRING, product_name STRING, sales DECIMAL(18,2), "
         "quantity BIGINT, unit_price BIGINT, ingested_at TIMESTAMP"),
     "markets": "dma_code BIGINT, dma_name STRING, total_hh BIGINT",
+    "postal_markets": "postal_code STRING, dma_name STRING",
     "event_days": "day DATE, sales_event INT",
     "monthly_indicators": "period STRING, cci DOUBLE, unemployment_rate DOUBLE",
     "offline_ratings": "date DATE, dma STRING, brand STRING, tv_grp DOUBLE, magazine_grp DOUBLE",
