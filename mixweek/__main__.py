@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public job: a function of exactly ``(spark, base)`` defined in a job module."""
-    from mixweek.plans import (budget, calendar, channels, exports, feeds, media, model, refresh, responses, sales,
+    from mixweek.plans import (budget, calendar, channels, exports, feeds, media, model, refresh, report, responses, sales,
                                stack, studies)
     from mixweek.streaming import display, sales as sales_stream
     found = {}
     for module in (sales, calendar, feeds, stack, media, model, responses, channels, budget, studies, refresh,
-                   exports, sales_stream, display):
+                   exports, report, sales_stream, display):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -188,3 +188,10 @@ def peer_average(spark: SparkSession, base: str) -> DataFrame:
     report = channel_report_frame(spark, base)
     out = attribution.peer_average(report, "efficiency", ["brand"], "peer_avg_efficiency", "above_average")
     return out.select("brand", "channel", "efficiency", "peer_avg_efficiency", "above_average")
+
+
+def campaign_peer_average(spark: SparkSession, base: str) -> DataFrame:
+    """Each campaign's efficiency beside the unweighted average of its channel's campaigns."""
+    out = attribution.peer_average(campaign_scorecard(spark, base), "efficiency", ["brand", "channel"],
+                                   "peer_avg_efficiency", "above_average")
+    return out.select("brand", "channel", "campaign", "efficiency", "peer_avg_efficiency", "above_average")

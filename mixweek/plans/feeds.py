@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import new_work_dir
+from mixweek.config import cut_lineage, new_work_dir
 from mixweek.functions.dates import in_span, is_monday
 from mixweek.functions.numbers import is_count_text, to_count
 from mixweek.functions.text import in_names, is_blank, name_key, name_key_trimmed
 from mixweek.operators import feeds, refresh
-from mixweek.sources import load, materialize
+from mixweek.sources import files, load, materialize
 from mixweek.sources.tables import conform
 
 # Campaign buckets of the display feed. Names compare lower-cased without
@@ -224,18 +224,52 @@ def search_weekly(search: DataFrame) -> DataFrame:
     return refresh.pick_latest(per, ["brand"], "week", measures).select(*SEARCH_COLUMNS)
 
 
-def search_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Replace redelivered search detail by week and write the weekly search table.
+def apply_search_deliveries(new: DataFrame, run_dir: str) -> None:
+    """Put search deliveries into the stored extract and weekly table of a run folder.
 
-    The staging extract holds the surviving detail rows: for each brand and
-    week, the rows of the latest delivery covering it.
+    Both tables are partitioned by week, and only weeks that ``new`` covers
+    are rewritten. There, each brand keeps the detail of its latest delivery.
+    Rows of the same deliveries stored before are replaced, so that applying
+    them again, also after a stop halfway, changes nothing.
     """
-    search = load(spark, base, "search_delivery")
-    out = new_work_dir(spark, "search_refresh")
-    materialize(refresh.keep_latest(search, ["brand"], "date_id"), f"{out}/search_extract")
-    extract = spark.read.parquet(f"{out}/search_extract")
-    materialize(search_weekly_of(extract), f"{out}/search_weekly")
-    return spark.read.parquet(f"{out}/search_weekly")
+    spark, extract, weekly = new.sparkSession, f"{run_dir}/search_extract", f"{run_dir}/search_weekly"
+    rows = new
+    if files.exists(spark, extract):
+        stored = spark.read.schema(new.schema).parquet(extract)
+        # One row per week, of which a century has about 5,200.
+        stored = stored.join(F.broadcast(new.select("date_id").distinct()), "date_id", "left_semi")
+        stored = stored.join(new.select("brand", "delivery_id").distinct(), ["brand", "delivery_id"], "left_anti")
+        rows = stored.unionByName(new)
+    rows = cut_lineage(refresh.keep_latest(rows, ["brand"], "date_id"), "search_weeks")
+    files.overwrite_periods(rows.hint("rebalance", "date_id"), extract, ["date_id"])
+    files.overwrite_periods(search_weekly_of(rows).hint("rebalance", "week"), weekly, ["week"])
+
+
+def search_refresh(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Replace redelivered search detail by week and keep the weekly search table current.
+
+    With the run folder of an earlier call, only deliveries that it hasn't
+    applied are read in. In a new folder, each brand's first delivery makes the
+    extract, and later ones replace the weeks that they restate.
+    """
+    out = run_dir or new_work_dir(spark, "search_refresh")
+    search, applied = load(spark, base, "search_delivery"), f"{out}/search_applied"
+    keys = ["brand", "delivery_id"]
+    deliveries = search.groupBy(*keys).agg(F.max("received_at").alias("received_at"))
+    if files.exists(spark, applied):
+        deliveries = deliveries.join(spark.read.parquet(applied), keys, "left_anti")
+        turns = [deliveries]
+    else:
+        order = F.struct("received_at", "delivery_id")
+        first = deliveries.groupBy("brand").agg(F.min_by("delivery_id", order).alias("delivery_id"))
+        turns = [deliveries.join(first, keys, "left_semi"), deliveries.join(first, keys, "left_anti")]
+    for pending in [cut_lineage(turn, "pending") for turn in turns]:
+        if not pending.isEmpty():
+            apply_search_deliveries(search.join(pending.select(*keys), keys, "left_semi").select(*search.columns), out)
+            pending.write.mode("append").parquet(applied)
+    if not files.exists(spark, f"{out}/search_weekly"):
+        return search_weekly(search)
+    return spark.read.parquet(f"{out}/search_weekly").select(*SEARCH_COLUMNS)
 
 
 def overlap_weeks(spark: SparkSession, base: str) -> DataFrame:

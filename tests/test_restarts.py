@@ -132,3 +132,31 @@ def test_closed_weeks_stay_single_when_files_come_out_of_order(spark, small_dir)
     oracle.assert_same(many, oracle.duck(small_dir), stream_sql.ON_TIME_WEEKLY_SALES_SQL, ["brand", "week"])
     late = spark.read.parquet(f"{root}/late_lines")
     assert late.count() == late.select("row_id").distinct().count() > 0
+
+
+def test_search_deliveries_are_applied_once_and_by_week(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from mixweek.plans import feeds
+    whole = spark.read.parquet(f"{odd_dir}/search_delivery.parquet")
+    cut = sorted(r[0] for r in whole.select("received_at").distinct().collect())[-4]
+    run, arrived = f"{tmp_path}/run", f"{tmp_path}/arrived"
+    whole.where(F.col("received_at") < cut).write.parquet(f"{arrived}/search_delivery.parquet")
+    feeds.search_refresh(spark, arrived, run)
+
+    def written() -> dict:
+        return {str(p): p.stat().st_mtime_ns for p in (tmp_path / "run").rglob("*.parquet")}
+
+    before = written()
+    late = whole.where(F.col("received_at") >= cut)
+    feeds.apply_search_deliveries(late, run)  # a run that stopped before it noted the deliveries
+    weeks = {str(r[0]) for r in late.select("date_id").distinct().collect()}
+    kept = [p for p in before if not any(f"={w}" in p for w in weeks)]
+    assert kept and all(written().get(p) == before[p] for p in kept)
+    late.write.mode("append").parquet(f"{arrived}/search_delivery.parquet")
+    for _ in range(2):
+        out = feeds.search_refresh(spark, arrived, run)
+        oracle.assert_same(out, oracle.duck(odd_dir), feeds_sql.SEARCH_REFRESH_SQL, ["brand", "week"])
+    after = written()
+    feeds.search_refresh(spark, arrived, run)
+    assert written() == after
