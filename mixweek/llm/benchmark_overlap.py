@@ -18,13 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixweek import config
-from mixweek.llm import near_texts
+from mixweek.llm import groups, near_texts
 from mixweek.llm.near_texts import mix
 
 #: Words that a shared passage has at least, and words that are hashed together.
 WINDOW, GRAM = 10, 5
-#: Bits of the table that tells which fingerprints any item has: at most 8 MB, however many items there are.
-TABLE_BITS = 1 << 26
 #: Bytes of texts hashed together; a longer text is hashed alone.
 BATCH_BYTES = 2_000_000
 
@@ -119,8 +117,7 @@ def mark(texts: DataFrame, name: str, short: list[int], table=None) -> DataFrame
             words, counts = word_hashes(texts, values)
             hashes, places, needs = fingerprints(words, counts, short, table is None)
             if table is not None:
-                slot = (hashes % np.uint64(TABLE_BITS)).astype(np.int64)
-                known = (table.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                known = groups.in_table(hashes, table.value)
                 hashes, places, needs = hashes[known], places[known], needs[known]
             text, firsts = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
             owner = text[places]
@@ -148,16 +145,6 @@ def mark(texts: DataFrame, name: str, short: list[int], table=None) -> DataFrame
     return texts.select(name, "text").mapInArrow(add, f"`{name}` {kind}, n_words long, marks {MARKS}")
 
 
-def fingerprint_table(index: DataFrame) -> np.ndarray:
-    """One bit per fingerprint, at its hash modulo the table's size, which bounds what comes to the driver."""
-    place = F.pmod("gram", F.lit(TABLE_BITS))
-    bits = index.select(F.floor(place / 32).alias("slot"), F.pow(F.lit(2.0), place % 32).cast("long").alias("bit"))
-    found = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(TABLE_BITS // 32, "<u4")
-    table[found["slot"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
-
-
 def shared(one: Column, other: Column) -> Column:
     """How many words two lists have in common from their beginning."""
     same = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
@@ -177,12 +164,12 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     and match nothing. Rows of ``items`` with one id count as one item; those
     without an id mark words as hit, and aren't listed.
     """
-    config.pickle_by_value(near_texts, sys.modules[__name__])
+    config.pickle_by_value(groups, near_texts, sys.modules[__name__])
     spark = docs.sparkSession
     index = config.cut_lineage(mark(items, "item_id", list(range(1, WINDOW)), None).select(
         F.col("item_id").cast("string").alias("item_id"), F.inline("marks")).drop("place"), "items")
     short = [r.need for r in index.where(F.col("need") < WINDOW).select("need").distinct().collect()]
-    table = spark.sparkContext.broadcast(fingerprint_table(index))
+    table = spark.sparkContext.broadcast(groups.hash_table(index, "gram"))
     marked = config.cut_lineage(
         mark(docs, "doc_id", short, table).withColumn("row", F.monotonically_increasing_id()), "marked")
     # Items with the same words around a fingerprint are looked up once.

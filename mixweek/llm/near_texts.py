@@ -187,7 +187,9 @@ def compare(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
     blocks = groups.in_blocks(members, sizes, "component", "copy_of", BLOCK_ROWS)
     # Small groups share a task, blocks of large groups are spread.
     bundle = F.pmod(F.xxhash64("component", "block_low", "block_high"), F.lit(bundles))
-    texts = docs.select(F.col("doc_id").alias("copy_of"), "text").join(blocks, "copy_of")
+    # Only candidates' texts are shuffled.
+    texts, _ = groups.split_rows(docs.select(F.col("doc_id").alias("copy_of"), "text"), "copy_of", members)
+    texts = texts.join(blocks, "copy_of")
     return texts.withColumn("bundle", bundle).drop("chars").groupBy("bundle").applyInPandas(
         lambda rows: compare_bundle(rows, least), "doc_id long, links long, low long")
 
