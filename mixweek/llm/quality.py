@@ -136,15 +136,20 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, longest_t
     """Fit the network on a sample of labelled documents outside the held-out quarter.
 
     The sample is bounded: ``sample_rows`` documents, spread evenly by a hash of
-    their ids, of at most ``longest_text`` bytes each. Rows without a label or
-    an id are left out. Without any sample the network stays neutral: 0.5.
+    their ids, of at most ``longest_text`` bytes each. It is chosen by ids and
+    lengths, so that no other text moves. Of rows with one id, the first text
+    in order counts. Rows without a label or an id are left out. Without any
+    sample the network stays neutral: 0.5.
     """
     known = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(
         F.octet_length("text") <= longest_text)
-    rows = (texts.join(known, "doc_id").select("text", "quality", F.xxhash64("doc_id").alias("order"), "doc_id")
-            .orderBy("order", "doc_id").limit(sample_rows).collect())
+    chosen = (texts.select("doc_id").distinct().join(known, "doc_id").withColumn("order", F.xxhash64("doc_id"))
+              .orderBy("order", "doc_id").limit(sample_rows))
+    rows = (texts.join(F.broadcast(chosen), "doc_id").groupBy("order", "doc_id", "quality").agg(F.min("text").alias("text"))
+            .collect())
+    rows.sort(key=lambda r: (r.order, r.doc_id))
     network = Network()
     if not rows:
         network.weights["top"][:] = 0
