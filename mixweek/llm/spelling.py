@@ -177,11 +177,13 @@ def search_side(words: DataFrame, backwards: bool) -> DataFrame:
     words = words.withColumn("ending", ending)
     # A common ending gets several indexes, and its words are looked up in each of them.
     sizes = words.groupBy("ending").agg(F.ceil(F.count("*") / BLOCK_WORDS).cast("int").alias("parts"))
-    placed = (words.join(sizes, "ending").withColumn("part", F.explode(F.sequence(F.lit(1), F.col("parts"))))
+    # There are at most 90 letters, and so 729,000 endings.
+    placed = (words.join(F.broadcast(sizes), "ending").withColumn("part", F.explode(F.sequence(F.lit(1), F.col("parts"))))
               .withColumn("indexed", F.pmod(F.xxhash64("word"), F.col("parts")) + 1 == F.col("part")))
-    total = placed.count()
-    block = F.pmod(F.xxhash64("ending", "part"), F.lit(-(-total // BLOCK_WORDS) or 1))
-    return placed.select("word", "n", "indexed", block.alias("block")).groupBy("block").applyInPandas(
+    blocks = -(-placed.count() // BLOCK_WORDS) or 1
+    block = F.pmod(F.xxhash64("ending", "part"), F.lit(blocks))
+    # Blocks are small but take long, so that Spark must not put many into one task.
+    return placed.select("word", "n", "indexed", block.alias("block")).repartition(blocks, "block").groupBy("block").applyInPandas(
         lambda rows: near_words(rows, backwards), "word string, n_near long, form_n long, form string")
 
 
