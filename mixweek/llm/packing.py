@@ -35,13 +35,15 @@ class Limits(NamedTuple):
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, longest: int = 1024) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, longest: int = 1024,
+                  id_bytes: int = 4) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length and ids.
 
     A document is its ids followed by ``end_id``; a null text counts as empty
     and gives the end id alone. Documents over ``longest`` ids are cut so that
     every piece but the first is full. ``ids`` is binary, little-endian
-    unsigned 32-bit integers. Rows with equal doc_ids are each cut.
+    unsigned integers of ``id_bytes`` bytes (2 do for vocabularies of up to
+    65,536 entries). Rows with equal doc_ids are each cut.
     """
     config.pickle_by_value(tokens_module, sys.modules[__name__])
     definition = docs.sparkSession.sparkContext.broadcast(tuple(read_definition(tokenizer_path)))
@@ -57,7 +59,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, longest
                     size = len(ids) // 4
                     starts = [0, *range((size - 1) % longest + 1, size, longest)]
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], size])):
-                        rows.append((doc_id, k, a, b - a, ids[4 * a:4 * b]))
+                        part_ids = ids[4 * a:4 * b]
+                        if id_bytes != 4:
+                            part_ids = np.frombuffer(part_ids, "<u4").astype(f"<u{id_bytes}").tobytes()
+                        rows.append((doc_id, k, a, b - a, part_ids))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECE.types)], schema=_PIECE)
 
@@ -96,16 +101,18 @@ def choose_sequences(lengths: np.ndarray, limits: Limits = Limits()) -> tuple[np
     return chosen, offsets
 
 
-def pack(pieces: DataFrame, limits: Limits = Limits(), block_pieces: int = 8192) -> DataFrame:
+def pack(pieces: DataFrame, limits: Limits = Limits(), block_pieces: int = 8192, expected: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces; their other columns stay as they are.
 
-    ``pieces`` needs doc_id, piece and length, and is read twice: give a
-    stored table. Blocks hold about ``block_pieces`` pieces each, however many
+    ``pieces`` needs doc_id, piece and length. Unless their number is
+    ``expected`` to be about known, they are read twice: give a stored table
+    then. Pieces are dealt to blocks by their place in the table, so that null
+    and repeated ids are spread too. Blocks hold about ``block_pieces`` pieces each, however many
     there are, and leave a few part-filled sequences apiece. Sequence numbers
     are unique, with gaps.
     """
     config.pickle_by_value(tokens_module, sys.modules[__name__])
-    blocks = max(1, math.ceil(pieces.count() / block_pieces))
+    blocks = max(1, math.ceil((pieces.count() if expected is None else expected) / block_pieces))
     columns = pieces.columns
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
@@ -117,7 +124,7 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), block_pieces: int = 8192)
         return group[[*columns, "sequence_id", "offset"]]
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.withColumn("packing_block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+    return (pieces.withColumn("packing_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
             .groupBy("packing_block").applyInPandas(fill, f"{schema}, sequence_id long, offset long"))
 
 

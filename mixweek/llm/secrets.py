@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixweek.llm import groups
+
 #: Kind, pattern, the group that holds the secret, and its least length. Patterns match as
 #: written, leftmost first and without overlap; matches whose secret is shorter are dropped.
 ASSIGNMENT = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
@@ -184,6 +186,10 @@ def redact(docs: DataFrame, model: list[float], mark: str = "[secret]") -> DataF
         return F.struct(F.concat(done["text"], before).alias("text"),
                         F.greatest(done["at"], span["end"]).alias("at"))
 
+    names = docs.columns
+    # Columns that have the names of what is found here keep their values under other names meanwhile.
+    held = {c: groups.free_name(docs, f"_{c}") for c in names if c.lower() in ("base", "spans", "_strings")}
+    docs = docs.withColumnsRenamed(held)
     clean = F.aggregate("spans", start, copy, lambda done: F.concat(
         done["text"], F.col("text").substr(done["at"] + 1, F.length("text"))))
     found = find_secrets(docs, model)
@@ -192,7 +198,7 @@ def redact(docs: DataFrame, model: list[float], mark: str = "[secret]") -> DataF
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         found = found.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    return found.select(*[F.col(f"`{held.get(c, c)}`").alias(c) for c in names])
 
 
 def as_text(spans: Column) -> Column:
