@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -110,6 +113,27 @@ def pickle_by_value(*modules) -> None:
 _BY_VALUE: set[str] = set()
 
 
+# Folders of the work tables stored inside the innermost ``work_tables`` block.
+_STORED: ContextVar[list[str] | None] = ContextVar("stored_work_tables", default=None)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as its functions take it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def _work_folder(spark: SparkSession) -> str:
+    """A new folder that is removed with the application, or at the end of the ``work_tables`` block."""
+    folder = new_work_dir(spark, "stage")
+    files, made = _file_system(spark, folder)
+    files.mkdirs(made)
+    files.deleteOnExit(made)
+    if _STORED.get() is not None:
+        _STORED.get().append(folder)
+    return folder
+
+
 def cut_lineage(df, name: str = "table"):
     """Store ``df`` in the shared checkpoint folder and continue from the stored copy.
 
@@ -117,8 +141,36 @@ def cut_lineage(df, name: str = "table"):
     several branches of a plan: it is computed once, written once as
     Parquet, and a lost executor re-reads it instead of recomputing the
     feeds behind it. (``Dataset.checkpoint`` would compute the plan twice.)
+
+    The copy belongs to the application that stored it and is removed when
+    that ends, or at the end of the ``work_tables`` block around the call.
     """
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, 'stage')}/{name}"
+    path = f"{_work_folder(df.sparkSession)}/{name}"
     df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def store_result(spark: SparkSession, build: Callable, name: str = "table"):
+    """Store the DataFrame that ``build`` returns, as ``cut_lineage`` does, and remove the work tables behind it."""
+    path = f"{_work_folder(spark)}/{name}"
+    with work_tables(spark):
+        build().write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextlib.contextmanager
+def work_tables(spark: SparkSession):
+    """Remove the tables that ``cut_lineage`` stores in this block when it ends, also by an error.
+
+    For jobs that write their result inside the block: nothing reads the
+    intermediate tables after that. Results and other folders stay.
+    """
+    stored: list[str] = []
+    token = _STORED.set(stored)
+    try:
+        yield
+    finally:
+        _STORED.reset(token)
+        for folder in stored:
+            files, made = _file_system(spark, folder)
+            files.delete(made, True)

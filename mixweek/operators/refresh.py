@@ -77,13 +77,14 @@ def replace_periods(stored: DataFrame, new: DataFrame, on: Sequence[str]) -> Dat
 
 
 def pick_latest(per: DataFrame, keys: Sequence[str], period: str, columns: Sequence[str],
-                delivery: str = "delivery_id", received: str = "received_at") -> DataFrame:
-    """Per series and period, the row of the latest delivery.
+                delivery: str = "delivery_id", received: str = "received_at", earliest: bool = False) -> DataFrame:
+    """Per series and period, the row of the latest delivery (or of the ``earliest``).
 
     ``per`` holds one row per series, period and delivery (a rollup). The
     latest row is the maximum of a struct led by the receipt time and the
     delivery id, so choosing costs one aggregation and no join back.
     """
-    packed = F.max(F.struct(F.col(received), F.col(delivery), *[F.col(c) for c in columns]))
+    choose = F.min if earliest else F.max
+    packed = choose(F.struct(F.col(received), F.col(delivery), *[F.col(c) for c in columns]))
     out = per.groupBy(*keys, period).agg(packed.alias("_latest"))
     return out.select(*keys, period, *[F.col("_latest")[c].alias(c) for c in [delivery, received, *columns]])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import cut_lineage, new_work_dir
+from mixweek.config import cut_lineage, new_work_dir, work_tables
 from mixweek.functions.dates import in_span, is_monday
 from mixweek.functions.numbers import is_count_text, to_count
 from mixweek.functions.text import in_names, is_blank, name_key, name_key_trimmed
@@ -212,6 +212,11 @@ def search_weekly_of(detail: DataFrame, by: tuple = (), extra: tuple = ()) -> Da
         F.sum(F.when(in_names(key, SEARCH_BRANDING), clicks).otherwise(zero)).alias("branding_clicks"))
 
 
+def search_rollup_by_delivery(search: DataFrame) -> DataFrame:
+    """Weekly search measures of every delivery (one row per delivery and week)."""
+    return search_weekly_of(search, ("delivery_id",), (F.max("received_at").alias("received_at"),))
+
+
 def search_weekly(search: DataFrame) -> DataFrame:
     """Weekly search table after replacing redelivered weeks whole.
 
@@ -219,9 +224,8 @@ def search_weekly(search: DataFrame) -> DataFrame:
     per delivery and then taking the latest delivery's row per week equals
     rolling up the surviving detail, without joining detail rows back.
     """
-    measures = SEARCH_COLUMNS[2:]
-    per = search_weekly_of(search, ("delivery_id",), (F.max("received_at").alias("received_at"),))
-    return refresh.pick_latest(per, ["brand"], "week", measures).select(*SEARCH_COLUMNS)
+    per = search_rollup_by_delivery(search)
+    return refresh.pick_latest(per, ["brand"], "week", SEARCH_COLUMNS[2:]).select(*SEARCH_COLUMNS)
 
 
 def apply_search_deliveries(new: DataFrame, run_dir: str) -> None:
@@ -263,10 +267,12 @@ def search_refresh(spark: SparkSession, base: str, run_dir: str | None = None) -
         order = F.struct("received_at", "delivery_id")
         first = deliveries.groupBy("brand").agg(F.min_by("delivery_id", order).alias("delivery_id"))
         turns = [deliveries.join(first, keys, "left_semi"), deliveries.join(first, keys, "left_anti")]
-    for pending in [cut_lineage(turn, "pending") for turn in turns]:
-        if not pending.isEmpty():
-            apply_search_deliveries(search.join(pending.select(*keys), keys, "left_semi").select(*search.columns), out)
-            pending.write.mode("append").parquet(applied)
+    with work_tables(spark):
+        for pending in [cut_lineage(turn, "pending") for turn in turns]:
+            if not pending.isEmpty():
+                new = search.join(pending.select(*keys), keys, "left_semi").select(*search.columns)
+                apply_search_deliveries(new, out)
+                pending.write.mode("append").parquet(applied)
     if not files.exists(spark, f"{out}/search_weekly"):
         return search_weekly(search)
     return spark.read.parquet(f"{out}/search_weekly").select(*SEARCH_COLUMNS)

@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import cut_lineage, new_work_dir
+from mixweek.config import cut_lineage, new_work_dir, work_tables
 from mixweek.operators import regression
 from mixweek.plans import media, stack
 from mixweek.sources import materialize, write_csv
@@ -135,9 +135,10 @@ def transformed_stack(st: DataFrame) -> DataFrame:
 
 def model_fit_transformed(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the coefficients of the regression on transformed media, per brand."""
-    st = transformed_stack(cut_lineage(stack.weekly_stack(spark, base)))
-    path = f"{new_work_dir(spark, 'model_fit_transformed')}/coefficients"
-    materialize(coefficients(fit(st)), path)
+    with work_tables(spark):
+        st = transformed_stack(cut_lineage(stack.weekly_stack(spark, base)))
+        path = f"{new_work_dir(spark, 'model_fit_transformed')}/coefficients"
+        materialize(coefficients(fit(st)), path)
     return spark.read.parquet(path)
 
 

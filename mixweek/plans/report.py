@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixweek.config import cut_lineage, new_work_dir
+from mixweek.config import cut_lineage, new_work_dir, work_tables
 from mixweek.operators import attribution, filters
 from mixweek.plans import budget, channels, model
 from mixweek.sources import load, materialize
@@ -45,13 +45,14 @@ def sheets(shares: DataFrame, report: DataFrame, plans: DataFrame) -> list[DataF
 
 def media_report(spark: SparkSession, base: str) -> DataFrame:
     """Write every sheet as a table of its own and return them all in one."""
-    st, fitted = model.stack_and_fit(spark, base)
-    contrib = cut_lineage(model.weekly_contributions_of(st, fitted), "contributions")
-    spend = load(spark, base, "media_spend")
-    shares = attribution.share(channels.contribution_groups_of(contrib), "contribution", ["brand"])
-    report = cut_lineage(channels.channel_report_of(contrib, spend, fitted.select("brand").distinct()), "report")
-    plan = budget.plan_rows(cut_lineage(budget.allocations(budget.curves_of(contrib, spend), [1.0]), "plan"))
-    plans = cut_lineage(budget.scenario_summary_of(plan, model.actual_vs_model_of(st, fitted)), "plans")
-    out = f"{new_work_dir(spark, 'media_report')}/sheets"
-    materialize(reduce(DataFrame.unionByName, sheets(shares, report, plans)), out, ["sheet"])
+    with work_tables(spark):
+        st, fitted = model.stack_and_fit(spark, base)
+        contrib = cut_lineage(model.weekly_contributions_of(st, fitted), "contributions")
+        spend = load(spark, base, "media_spend")
+        shares = attribution.share(channels.contribution_groups_of(contrib), "contribution", ["brand"])
+        report = cut_lineage(channels.channel_report_of(contrib, spend, fitted.select("brand").distinct()), "report")
+        plan = budget.plan_rows(cut_lineage(budget.allocations(budget.curves_of(contrib, spend), [1.0]), "plan"))
+        plans = cut_lineage(budget.scenario_summary_of(plan, model.actual_vs_model_of(st, fitted)), "plans")
+        out = f"{new_work_dir(spark, 'media_report')}/sheets"
+        materialize(reduce(DataFrame.unionByName, sheets(shares, report, plans)), out, ["sheet"])
     return spark.read.parquet(out).select("brand", "sheet", "position", "member", "value")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import cut_lineage, new_work_dir, pickle_by_value
+from mixweek.config import cut_lineage, new_work_dir, pickle_by_value, work_tables
 from mixweek.functions.dates import week_start
 from mixweek.operators import cleaning, crossproducts, media, regression, reshape
 from mixweek.plans import feeds, model, stack
@@ -72,7 +72,8 @@ def market_weeks(spark: SparkSession, base: str) -> DataFrame:
 def model_fit_by_market(spark: SparkSession, base: str) -> DataFrame:
     """Write the weekly table and the regression's coefficients per brand and market; return the latter."""
     out = new_work_dir(spark, "model_fit_by_market")
-    materialize(market_weeks(spark, base), f"{out}/market_weeks")
+    with work_tables(spark):
+        materialize(market_weeks(spark, base), f"{out}/market_weeks")
     fitted = crossproducts.fit_series(
         spark.read.parquet(f"{out}/market_weeks"), ["brand", "market"], "sales", model.TERMS)
     materialize(fitted, f"{out}/coefficients")
@@ -137,11 +138,12 @@ def with_chosen(st: DataFrame, variants: DataFrame, chosen: DataFrame) -> DataFr
 def media_variant_selection(spark: SparkSession, base: str) -> DataFrame:
     """Choose each brand's media variants; write them, the model table they make, and its coefficients."""
     out = new_work_dir(spark, "media_variant_selection")
-    st = cut_lineage(stack.weekly_stack(spark, base))
-    materialize(numbered_variants(st), f"{out}/variants")
-    variants = spark.read.parquet(f"{out}/variants")
-    materialize(choose_variants(st, variants), f"{out}/chosen")
-    chosen = spark.read.parquet(f"{out}/chosen")
-    materialize(with_chosen(st, variants, chosen), f"{out}/model_table")
-    materialize(model.coefficients(model.fit(spark.read.parquet(f"{out}/model_table"))), f"{out}/coefficients")
+    with work_tables(spark):
+        st = cut_lineage(stack.weekly_stack(spark, base))
+        materialize(numbered_variants(st), f"{out}/variants")
+        variants = spark.read.parquet(f"{out}/variants")
+        materialize(choose_variants(st, variants), f"{out}/chosen")
+        chosen = spark.read.parquet(f"{out}/chosen")
+        materialize(with_chosen(st, variants, chosen), f"{out}/model_table")
+        materialize(model.coefficients(model.fit(spark.read.parquet(f"{out}/model_table"))), f"{out}/coefficients")
     return chosen

@@ -59,6 +59,25 @@ def advertising_brands(spark: SparkSession, base: str) -> DataFrame:
     return out.distinct()
 
 
+def search_columns(weekly: DataFrame) -> DataFrame:
+    """The weekly search table under the modelling table's names."""
+    return weekly.select(
+        "brand", "week", F.col("search_clicks").alias("paid_search"),
+        F.col("always_on_clicks").alias("search_always_on_clicks"),
+        F.col("website_clicks").alias("search_website_clicks"),
+        F.col("branding_clicks").alias("search_branding_clicks"))
+
+
+def display_columns(weekly: DataFrame) -> DataFrame:
+    """The weekly display table under the modelling table's names."""
+    return weekly.select(
+        "brand", "week", "display_impressions",
+        F.col("always_on_impressions").alias("display_always_on_impressions"),
+        F.col("website_impressions").alias("display_website_impressions"),
+        F.col("branding_impressions").alias("display_branding_impressions"),
+        F.col("holiday_impressions").alias("display_holiday_impressions"))
+
+
 def weekly_sources(spark: SparkSession, base: str,
                    given: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Every source of the stack rolled up to (brand, week) or week, with stack names.
@@ -76,19 +95,10 @@ def weekly_sources(spark: SparkSession, base: str,
     w_grp = feeds.national_grp(spark, base)
     search_weekly = given["search"] if "search" in given else \
         feeds.search_weekly(load(spark, base, "search_delivery"))
-    w_search = search_weekly.select(
-        "brand", "week", F.col("search_clicks").alias("paid_search"),
-        F.col("always_on_clicks").alias("search_always_on_clicks"),
-        F.col("website_clicks").alias("search_website_clicks"),
-        F.col("branding_clicks").alias("search_branding_clicks"))
+    w_search = search_columns(search_weekly)
     display_weekly = given["display"] if "display" in given else \
         feeds.display_weekly(load(spark, base, "display_delivery"))
-    w_display = display_weekly.select(
-        "brand", "week", "display_impressions",
-        F.col("always_on_impressions").alias("display_always_on_impressions"),
-        F.col("website_impressions").alias("display_website_impressions"),
-        F.col("branding_impressions").alias("display_branding_impressions"),
-        F.col("holiday_impressions").alias("display_holiday_impressions"))
+    w_display = display_columns(display_weekly)
     w_social = feeds.social_buckets(spark, base)
     w_msg = feeds.messaging_reads(spark, base).select(
         "brand", "week", F.col("article_total_read").alias("wechat"))
