@@ -28,15 +28,15 @@ from mixweek.functions.dates import week_start
 from mixweek.operators import cleaning
 from mixweek.sources.files import materialize
 from mixweek.sources.tables import conform
-from mixweek.streaming.tables import AppendLog, VersionedTable, table_stream
+from mixweek.streaming.tables import AppendLog, IdLog, VersionedTable, table_stream
 
 WEEKLY_DDL = ("brand STRING, week DATE, sales DECIMAL(28,2), lines BIGINT")
-SEEN_DDL = ("row_id BIGINT")
 REJECT_DDL = (
     "row_id BIGINT, reason STRING, order_id STRING, brand STRING, order_date DATE, "
     "sales DECIMAL(18,2), ingested_at TIMESTAMP")
 LATE_DDL = (
     "row_id BIGINT, brand STRING, week DATE, order_date DATE, sales DECIMAL(18,2), ingested_at TIMESTAMP")
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PENDING_DDL = (
     "brand STRING, week DATE, sales DECIMAL(28,2), lines BIGINT, closes_at TIMESTAMP")
 
@@ -51,10 +51,9 @@ def merge_weekly(current: DataFrame, delta: DataFrame) -> DataFrame:
         (F.coalesce(F.col("c.lines"), F.lit(0)) + F.coalesce(F.col("d.lines"), F.lit(0))).cast("bigint").alias("lines"))
 
 
-def new_lines(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Valid lines of a batch, one per row id, whose row id no earlier batch counted."""
-    valid = batch.where(cleaning.is_valid_line()).dropDuplicates(["row_id"])
-    return valid.join(seen, "row_id", "left_anti")
+def valid_lines(batch: DataFrame) -> DataFrame:
+    """Valid lines of a batch, one per row id."""
+    return batch.where(cleaning.is_valid_line()).dropDuplicates(["row_id"])
 
 
 class WeeklySalesLoader:
@@ -63,7 +62,7 @@ class WeeklySalesLoader:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.weekly = VersionedTable(spark, f"{root}/sales_weekly", StructType.fromDDL(WEEKLY_DDL))
-        self.seen = AppendLog(spark, f"{root}/seen_row_ids", StructType.fromDDL(SEEN_DDL))
+        self.seen = IdLog(spark, f"{root}/seen_row_ids")
         self.rejects = AppendLog(spark, f"{root}/order_lines_rejects", StructType.fromDDL(REJECT_DDL))
 
     def apply(self, batch: DataFrame, batch_id: int, meta: dict | None = None) -> bool:
@@ -76,10 +75,10 @@ class WeeklySalesLoader:
             # The last load time of one batch is the first of the next, whose lines may come again.
             known = self.rejects.read(last).select("row_id")
             self.rejects.write(cleaning.rejected_lines(batch).join(known, "row_id", "left_anti"), batch_id)
-            # ``fresh`` reads only committed ids, so recomputing it after the
-            # log write below gives the same rows.
-            fresh = new_lines(batch, self.seen.read(last))
-            self.seen.write(fresh.select("row_id"), batch_id)
+            valid = valid_lines(batch)
+            # Ids that came before are stored again: finding the others would read the log that this writes.
+            self.seen.write(valid, batch_id)
+            fresh = valid.join(self.seen.read(last), "row_id", "left_anti")
             delta = fresh.groupBy("brand", week_start("order_date").alias("week")).agg(
                 F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
             self.weekly.commit(merge_weekly(self.weekly.read(), delta), batch_id, meta)
@@ -158,18 +157,21 @@ def stream_weekly_sales(spark: SparkSession, source_dir: str, root: str,
                                                      "lines")), batch_id)
         changed.unpersist()
 
-    # A stateful query fixes its state partition count when it first starts
-    # (and keeps it in the checkpoint); size it to the cluster's cores
-    # rather than to whatever the session's batch shuffle setting is.
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    # A stateful query keeps these settings in its checkpoint from its first start on. State
+    # partitions are sized to the cluster's cores rather than to the session's batch shuffles, and
+    # the row ids, which grow with all lines ever seen, are kept on disk instead of in memory.
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE}
+    previous = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         q_weekly = (weekly.writeStream.outputMode("update").foreachBatch(upsert)
                     .option("checkpointLocation", f"{root}/_checkpoints/weekly")
                     .trigger(availableNow=True).start())
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     q_weekly.awaitTermination()
     q_rejects.awaitTermination()
     return table.read()
@@ -200,15 +202,14 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
     lines = table_stream(spark, source_dir, "order_lines", max_files)
     closed = AppendLog(spark, f"{root}/sales_weekly_closed", StructType.fromDDL(WEEKLY_DDL))
     late = AppendLog(spark, f"{root}/late_lines", StructType.fromDDL(LATE_DDL))
-    seen = AppendLog(spark, f"{root}/seen_row_ids", StructType.fromDDL(SEEN_DDL))
+    seen = IdLog(spark, f"{root}/seen_row_ids")
     pending = VersionedTable(spark, f"{root}/pending_weeks", StructType.fromDDL(PENDING_DDL))
 
     def with_week(df: DataFrame) -> DataFrame:
-        valid = df.where(cleaning.is_valid_line()).dropDuplicates(["row_id"])
         week = week_start("order_date")
         # Midnight UTC of Monday + 35 days, independent of the session time zone.
         closes = F.timestamp_seconds((F.unix_date(week) + CLOSE_AFTER_DAYS).cast("bigint") * 86400)
-        return valid.withColumn("week", week).withColumn("closes_at", closes)
+        return valid_lines(df).withColumn("week", week).withColumn("closes_at", closes)
 
     def close_weeks(batch_id: int, table: DataFrame, horizon) -> None:
         due = table.where(F.col("closes_at") <= F.lit(horizon)) if horizon is not None else table
@@ -225,8 +226,8 @@ def stream_closed_weeks(spark: SparkSession, source_dir: str, root: str,
             rows = with_week(batch)
             on_time = F.col("ingested_at") < F.col("closes_at")
             late.write(rows.where(~on_time).join(late.read(last).select("row_id"), "row_id", "left_anti"), batch_id)
+            seen.write(rows.where(on_time), batch_id)
             fresh = rows.where(on_time).join(seen.read(last), "row_id", "left_anti")
-            seen.write(fresh.select("row_id"), batch_id)
             delta = fresh.groupBy("brand", "week", "closes_at").agg(
                 F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
             state = merge_pending(pending.read(), delta)

@@ -15,12 +15,13 @@ than the one the marker names.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mixweek.sources.files import list_names, matches, materialize, read_text, write_text
+from mixweek.sources.files import exists, list_names, matches, materialize, read_text, write_text
 from mixweek.sources.tables import schema_of
 
 
@@ -93,10 +94,54 @@ class AppendLog:
     def read(self, up_to: int) -> DataFrame:
         from pyspark.sql import functions as F
 
-        from mixweek.sources.files import exists
         if up_to < 0 or not exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
         from pyspark.sql.types import LongType, StructField
         full = StructType(list(self.schema.fields) + [StructField("batch", LongType())])
         df = self.spark.read.schema(full).parquet(self.root)
         return df.where(F.col("batch") <= up_to).select(*[f.name for f in self.schema.fields])
+
+
+class IdLog(AppendLog):
+    """Row ids of every batch, stored in buckets of the id.
+
+    A join by id reads the buckets as they lie, so that finding a batch's new
+    rows moves only the batch, however many ids are stored. The number of
+    buckets is noted when the log is made; a log without that note was
+    written without buckets and stays so.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str = "row_id", buckets: int | None = None):
+        super().__init__(spark, root, StructType.fromDDL(f"{column} BIGINT"))
+        self.column = column
+        note = f"{self.root}/_buckets"
+        if not exists(spark, self.root):
+            # As many as a shuffle has partitions, so that both sides of the join fit each other.
+            write_text(spark, note, str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
+        self.buckets = int(read_text(spark, note) or 0)
+        self.table = f"id_log_{hashlib.md5(self.root.encode()).hexdigest()}"
+
+    def _attach(self) -> None:
+        """Tell the session's catalog of the stored files, which it may not know after a restart."""
+        if not self.spark.catalog.tableExists(self.table):
+            self.spark.sql(
+                f"CREATE TABLE {self.table} ({self.column} BIGINT, batch BIGINT) USING parquet PARTITIONED BY (batch) "
+                f"CLUSTERED BY ({self.column}) SORTED BY ({self.column}) INTO {self.buckets} BUCKETS "
+                "LOCATION :root", {"root": self.root})
+            self.spark.catalog.recoverPartitions(self.table)
+        self.spark.catalog.refreshTable(self.table)
+
+    def write(self, df: DataFrame, batch: int) -> None:
+        if not self.buckets:
+            return super().write(df, batch)
+        self._attach()
+        # Dealt to the buckets' tasks first; otherwise each task would write a file to every bucket.
+        rows = df.select(self.column).repartition(self.buckets, self.column)
+        df.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch = {int(batch)}) "
+                            f"SELECT {self.column} FROM {{rows}}", rows=rows)
+
+    def read(self, up_to: int) -> DataFrame:
+        if not self.buckets:
+            return super().read(up_to)
+        self._attach()
+        return self.spark.table(self.table).where(f"batch <= {int(up_to)}").select(self.column)

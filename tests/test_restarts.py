@@ -160,3 +160,30 @@ def test_search_deliveries_are_applied_once_and_by_week(spark, odd_dir, tmp_path
     after = written()
     feeds.search_refresh(spark, arrived, run)
     assert written() == after
+
+
+def test_known_ids_stay_in_their_buckets_when_new_lines_are_found(spark, tmp_path):
+    from mixweek.streaming.tables import AppendLog, IdLog
+    root, size = f"{tmp_path}/ids", "spark.sql.autoBroadcastJoinThreshold"
+    log = IdLog(spark, root)
+    log.write(spark.range(0, 1000).toDF("row_id"), 0)
+    log.write(spark.range(5000, 6000).toDF("row_id"), 1)  # a batch that stopped before it was committed
+    log.write(spark.range(1000, 2000).toDF("row_id"), 1)
+    spark.sql(f"DROP TABLE {log.table}")  # a new application doesn't know the table
+    lines = spark.range(500, 5500).toDF("row_id").dropDuplicates(["row_id"])
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        fresh = lines.join(IdLog(spark, root).read(1), "row_id", "left_anti")
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r[0] for r in fresh.collect()) == list(range(2000, 5500))
+        assert lines.join(log.read(0), "row_id", "left_anti").count() == 4500
+    finally:
+        spark.conf.set(size, before)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+    plain = AppendLog(spark, f"{tmp_path}/plain", log.schema)
+    plain.write(spark.range(3).toDF("row_id"), 0)
+    older = IdLog(spark, f"{tmp_path}/plain")
+    older.write(spark.range(3, 5).toDF("row_id"), 1)
+    assert older.read(1).count() == 5
