@@ -7,6 +7,8 @@ documents. ``run`` stores each stage's result and starts the next from it.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,5 +71,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = config.cut_lineage(stage(spark, docs, data_dir), "documents")
+        docs = config.store_result(spark, partial(stage, spark, docs, data_dir), "documents")
     return docs
