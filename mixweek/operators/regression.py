@@ -179,7 +179,10 @@ def predictions(df: DataFrame, coefs: DataFrame, keys: Sequence[str], week: str,
 
 
 def fit_statistics(avm: DataFrame, coefs: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    """R², adjusted R², residual error, F and residual quartiles per series."""
+    """R², adjusted R², residual error, F and residual quartiles per series.
+
+    A series without a complete week has 0 weeks and terms, and no other figures.
+    """
     resid = F.col(target) - F.col(f"predicted_{target}")
     per = avm.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_weeks"),
@@ -187,7 +190,7 @@ def fit_statistics(avm: DataFrame, coefs: DataFrame, keys: Sequence[str], target
         F.var_pop(target).alias("_var"),
         F.percentile(resid, [0.0, 0.25, 0.5, 0.75, 1.0]).alias("_q"))
     p = coefs.groupBy(*keys).agg(F.count(F.col("estimate")).alias("n_terms"))
-    out = per.join(p, list(keys))
+    out = p.join(per, list(keys), "left").fillna(0, ["n_weeks"])
     n = F.col("n_weeks").cast("double")
     k = F.col("n_terms").cast("double")
     tss = F.col("_var") * n

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixweek.config import CHANNEL_ALPHA, CHANNEL_TERMS, cut_lineage, new_work_dir
+from mixweek.config import CHANNEL_ALPHA, CHANNEL_TERMS, cut_lineage, new_work_dir, work_tables
 from mixweek.functions.numbers import safe_ratio
+from mixweek.functions.text import name_key_trimmed
 from mixweek.operators import planning
 from mixweek.plans import model
 from mixweek.plans.media import lookup
@@ -121,6 +122,61 @@ def plan_forecast(spark: SparkSession, base: str, plan: DataFrame | None = None)
     return forecast_of(response_curves(spark, base), plan)
 
 
+def check_plans(plans: DataFrame, curves: DataFrame) -> DataFrame:
+    """Plan rows with the channel's usual name and, for rows that can't be forecast, the ``reason``."""
+    known = curves.select("brand", name_key_trimmed("channel").alias("_key"), F.col("channel").alias("_channel"))
+    spend = F.col("spend").cast("double")
+    reason = (F.when(F.col("plan").isNull(), "no plan name")
+              .when(spend.isNull() | F.isnan(spend) | (spend == float("inf")), "no spend")
+              .when(spend < 0, "negative spend")
+              .when(F.col("_channel").isNull(), "no response curve"))
+    return (plans.select("plan", "brand", "channel", "spend", name_key_trimmed("channel").alias("_key"))
+            .join(known, ["brand", "_key"], "left")
+            .select("plan", "brand", F.coalesce("_channel", "channel").alias("channel"), spend.alias("spend"),
+                    reason.alias("reason")))
+
+
+def forecast_plans(curves: DataFrame, checked: DataFrame) -> DataFrame:
+    """Forecast per plan and response curve of the brands that the plan names.
+
+    Repeated rows add up. A curve that the plan leaves out gets no spend.
+    """
+    spend = checked.where("reason IS NULL").groupBy("plan", "brand", "channel").agg(F.sum("spend").alias("spend"))
+    covered = checked.where("plan IS NOT NULL").select("plan", "brand").distinct().join(curves, "brand")
+    out = covered.join(spend, ["plan", "brand", "channel"], "left").fillna(0.0, ["spend"])
+    forecast = F.col("r0") * F.pow(F.col("spend") / F.col("s0"), F.col("alpha"))
+    return out.select("plan", "brand", "channel", "s0", "r0", "alpha", "spend", forecast.alias("contribution"))
+
+
+def plan_totals(forecasts: DataFrame, avm: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
+    """Spend, media contribution, efficiency and total yearly sales per plan and brand."""
+    fitted = avm.where(F.year("week") == year).groupBy("brand").agg(F.sum("predicted_sales").alias("fitted"))
+    per = forecasts.groupBy("plan", "brand").agg(
+        F.sum("spend").alias("spend"), F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("contribution"),
+        F.coalesce(F.sum("r0"), F.lit(0.0)).alias("now"))
+    return per.join(fitted, "brand", "left").select(
+        "plan", "brand", "spend", "contribution",
+        safe_ratio(F.col("contribution"), F.col("spend")).alias("efficiency"),
+        (F.col("fitted") - F.col("now") + F.col("contribution")).alias("total_sales"))
+
+
+def supplied_plan_forecast(spark: SparkSession, base: str, plans: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """Forecast media contribution and total yearly sales for spend plans, given as plan, brand, channel and spend.
+
+    Writes the forecast per channel, and the plan rows set aside with their
+    reason, to the run folder. Channels match ignoring case and outer spaces.
+    """
+    out = run_dir or new_work_dir(spark, "supplied_plan_forecast")
+    with work_tables(spark):
+        contrib, avm = model_parts(spark, base)
+        curves = cut_lineage(curves_of(contrib, load(spark, base, "media_spend")), "curves")
+        checked = cut_lineage(check_plans(plans, curves), "checked")
+        materialize(checked.where("reason IS NOT NULL"), f"{out}/set_aside")
+        materialize(forecast_plans(curves, checked), f"{out}/channels")
+        materialize(plan_totals(spark.read.parquet(f"{out}/channels"), avm), f"{out}/plans")
+    return spark.read.parquet(f"{out}/plans")
+
+
 def scenario_summary_of(plan: DataFrame, avm: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
     per = plan.groupBy("brand", "scenario").agg(F.sum("spend").alias("spend"),
                                                 F.sum("contribution").alias("contribution"))

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixweek.config import cut_lineage, new_work_dir, work_tables
+from mixweek.functions.numbers import round_half_away, safe_ratio
 from mixweek.operators import regression
 from mixweek.plans import media, stack
 from mixweek.sources import materialize, write_csv
@@ -98,6 +99,33 @@ def fit_quality(spark: SparkSession, base: str) -> DataFrame:
     return regression.fit_statistics(actual_vs_model_of(st, fitted), fitted, ["brand"], "sales")
 
 
+def growth_drivers(contrib: DataFrame, avm: DataFrame) -> DataFrame:
+    """How much each model term and the unexplained rest added to sales since the year before.
+
+    Growth is a share of the year before's sales, so that a year's drivers add
+    up to the growth of sales. Years without a year before them are left out.
+    """
+    rest = avm.select("brand", "week", F.lit("unexplained").alias("driver"),
+                      (F.col("sales") - F.col("predicted_sales")).alias("value"))
+    yearly = (contrib.select("brand", "week", F.col("term").alias("driver"), "value").unionByName(rest)
+              .groupBy("brand", F.year("week").alias("year"), "driver").agg(F.sum("value").alias("contribution")))
+    sales = avm.groupBy("brand", F.year("week").alias("year")).agg(F.sum("sales").alias("sales"))
+    years = Window.partitionBy("brand", "driver").orderBy("year")
+    before = F.lag(F.struct("year", "contribution", "sales")).over(years)
+    gain = F.col("contribution") - F.col("before.contribution")
+    return (yearly.join(sales, ["brand", "year"]).withColumn("before", before)
+            .where(F.col("before.year") == F.col("year") - 1)
+            .select("brand", "year", "driver", "contribution",
+                    F.col("before.contribution").alias("previous_contribution"),
+                    round_half_away(safe_ratio(gain, F.col("before.sales")), 4).alias("growth")))
+
+
+def sales_growth_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Explain each brand's sales growth from year to year by the terms of its model."""
+    st, fitted = stack_and_fit(spark, base)
+    return growth_drivers(weekly_contributions_of(st, fitted), actual_vs_model_of(st, fitted))
+
+
 def model_ladder(spark: SparkSession, base: str) -> DataFrame:
     """Eight nested models per brand, adding one media term at a time.
 
