@@ -17,7 +17,9 @@ left once every channel is placed goes to the linear channels tied at
 ``m``, in channel-name order.
 
 Each brand's channels (a handful) are solved together in one task with
-``applyInPandas``; brands are spread across executors.
+``applyInPandas``; brands are spread across executors. A budget that all
+brands share has no such bound on its curves: ``allocate_shared`` finds the
+same ``m`` from totals that Spark adds up.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 
@@ -138,3 +141,79 @@ def allocate_groups(curves: DataFrame, keys: list[str], budget_col: str,
 
     pickle_by_value(sys.modules[__name__])
     return curves.groupBy(*keys).applyInPandas(solve, schema)
+
+
+#: Marginal returns tried in one pass over the curves of a shared budget.
+TRIED_AT_ONCE = 128
+
+
+def spend_at(marginal: Column, lo_ratio: float, hi_ratio: float) -> Column:
+    """A curve's best spend, within its bounds, where a unit of money must return ``marginal``."""
+    s0, r0, alpha = F.col("s0"), F.col("r0"), F.col("alpha")
+    ratio = F.when(alpha < 1, F.least(F.lit(hi_ratio), F.greatest(
+        F.lit(lo_ratio), F.pow(alpha * r0 / (marginal * s0), 1 / (1 - alpha)))))
+    return s0 * ratio.otherwise(F.when(r0 / s0 > marginal, hi_ratio).otherwise(lo_ratio))
+
+
+def shared_return(curves: DataFrame, lo_ratio: float, hi_ratio: float) -> tuple[float, float]:
+    """The marginal return at which all curves together spend what they spend now.
+
+    Returns two values next to each other: at the first the curves spend more
+    than their budget, at the second no more. Each pass narrows the range by
+    ``TRIED_AT_ONCE``; only the totals reach the driver.
+    """
+    def marginal(ratio: float) -> Column:
+        return F.col("alpha") * F.col("r0") / F.col("s0") * F.pow(F.lit(ratio), F.col("alpha") - 1)
+
+    low, high, budget = curves.agg(F.min(marginal(hi_ratio)) / 2, F.max(marginal(lo_ratio)) * 2, F.sum("s0")).first()
+    while True:
+        tried = sorted({float(m) for m in np.geomspace(low, high, TRIED_AT_ONCE + 2)[1:-1] if low < m < high})
+        if not tried:
+            return low, high
+        totals = curves.select("s0", "r0", "alpha", F.explode(F.lit(tried)).alias("m")).groupBy("m").agg(
+            F.sum(spend_at(F.col("m"), lo_ratio, hi_ratio)).alias("spend"))
+        spends = {row["m"]: row["spend"] for row in totals.collect()}
+        low = max([low, *(m for m in tried if spends[m] > budget)])
+        high = min([high, *(m for m in tried if spends[m] <= budget and m > low)])
+        if high <= low * (1 + 1e-14):
+            return low, high
+
+
+def running_total(rows: DataFrame, value: str, order: list[str], out: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows before each row, in the order of unique columns.
+
+    Ranges of rows are summed apart, and only the ranges' totals are summed in one task.
+    """
+    from mixweek.config import cut_lineage
+
+    ranged = cut_lineage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.sum(value).alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_sum").over(before(Window.orderBy("_range"))), F.lit(0.0)).alias("_start"))
+    inside = F.coalesce(F.sum(value).over(before(Window.partitionBy("_range").orderBy(*order))), F.lit(0.0))
+    return (ranged.withColumn(out, inside).join(starts, "_range")
+            .withColumn(out, F.col(out) + F.col("_start")).drop("_range", "_start"))
+
+
+def allocate_shared(curves: DataFrame, order: list[str], lo_ratio: float = 0.7, hi_ratio: float = 1.3) -> DataFrame:
+    """Add ``spend``: the current total of all curves, shared so that they return most together.
+
+    ``curves`` has ``s0`` above 0, ``r0``, ``alpha`` and the columns of
+    ``order``, which name a curve. Curves with a null ``r0`` or none above 0
+    keep ``s0``. Linear curves that return the same at the margin are filled
+    up in order.
+    """
+    free = F.coalesce(F.col("r0") > 0, F.lit(False))
+    shared, fixed = curves.where(free), curves.where(~free).withColumn("spend", F.col("s0"))
+    if shared.isEmpty():
+        return fixed
+    low, high = shared_return(shared, lo_ratio, hi_ratio)
+    placed = shared.withColumn("spend", spend_at(F.lit(high), lo_ratio, hi_ratio))
+    left = placed.agg(F.sum("s0") - F.sum("spend")).first()[0]
+    gain = F.col("r0") / F.col("s0")
+    tied = (F.col("alpha") >= 1) & (gain > low) & (gain <= high)
+    filled = running_total(placed.where(tied).withColumn("_room", (hi_ratio - lo_ratio) * F.col("s0")),
+                           "_room", order, "_before")
+    more = F.greatest(F.lit(0.0), F.least(F.col("_room"), F.lit(left) - F.col("_before")))
+    filled = filled.withColumn("spend", F.col("spend") + more).drop("_room", "_before")
+    return placed.where(~tied).unionByName(filled).unionByName(fixed)

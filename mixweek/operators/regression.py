@@ -16,6 +16,7 @@ the column's norm, which does not depend on the column's units.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -138,6 +139,43 @@ def fit_models(df: DataFrame, keys: Sequence[str], target: str,
     return data.groupBy(*keys).applyInPandas(solve, schema)
 
 
+def forecast_models(df: DataFrame, keys: Sequence[str], week: str, target: str, terms: Sequence[str],
+                    start: _dt.date, tol: float = 1e-7) -> DataFrame:
+    """Fit each series before ``start`` and predict its weeks from then on, each with its standard error.
+
+    The error is that of a single new observation: it covers both the
+    coefficients' uncertainty and the scatter around the fit, and is null if
+    the fit leaves no degree of freedom. A week that lacks a value the model
+    needs has no prediction; a series without a complete week to learn from
+    has no rows.
+    """
+    data = df.select(*keys, week, F.col(target).cast("double").alias("_y"),
+                     *[F.col(t).cast("double").alias(t) for t in terms])
+    schema = StructType([df.schema[k] for k in [*keys, week]] + [
+        StructField(f"predicted_{target}", DoubleType()), StructField("std_error", DoubleType())])
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        new = pdf[week] >= start
+        known, ahead = pdf[~new].dropna(subset=["_y", *terms]), pdf[new]
+        if known.empty:
+            return pd.DataFrame(columns=schema.names)
+        design = lambda rows: np.column_stack([np.ones(len(rows)), rows[list(terms)].to_numpy(float)])
+        x, x_new = design(known), design(ahead)
+        fitted = ols(x, known["_y"].to_numpy(float), tol)
+        kept = ~np.isnan(fitted["estimate"])
+        # Squared lengths of rows in the fit's orthogonal basis give their leverage.
+        r = np.linalg.qr(x[:, kept], mode="r")
+        leverage = (np.linalg.solve(r.T, x_new[:, kept].T) ** 2).sum(0)
+        free = fitted["n"] - fitted["p"]
+        error = np.sqrt(fitted["rss"] / free * (1 + leverage)) if free > 0 else np.full(len(ahead), np.nan)
+        out = ahead[[*keys, week]].copy()
+        out[f"predicted_{target}"], out["std_error"] = x_new[:, kept] @ fitted["estimate"][kept], error
+        return out.astype(object).where(out.notna(), None)
+
+    pickle_by_value(stats, regression_module())
+    return data.groupBy(*keys).applyInPandas(solve, schema)
+
+
 def regression_module():
     import sys
     return sys.modules[__name__]

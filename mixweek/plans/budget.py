@@ -8,7 +8,7 @@ total and moves at most 30% of any channel's spend.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixweek.config import CHANNEL_ALPHA, CHANNEL_TERMS, cut_lineage, new_work_dir, work_tables
@@ -93,6 +93,28 @@ def budget_plan(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/plan")
 
 
+def portfolio_plan(curves: DataFrame) -> DataFrame:
+    """Spend per brand and channel if all brands share one budget, and the brand's new budget over its present one."""
+    plan = planning.allocate_shared(curves, ["brand", "channel"], LOWER, UPPER)
+    brand = Window.partitionBy("brand")
+    return plan.select(
+        "brand", "channel", F.col("s0").alias("current_spend"), "spend", F.col("r0").alias("current_contribution"),
+        (F.col("r0") * F.pow(F.col("spend") / F.col("s0"), F.col("alpha"))).alias("contribution"),
+        (F.sum("spend").over(brand) / F.sum("s0").over(brand)).alias("brand_budget_ratio"))
+
+
+def portfolio_budget_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Share one media budget among all brands and channels; write and return the plan.
+
+    Shows which brands deserve more money and which less: money moves to
+    wherever the next unit returns most, by at most 30% of a channel's spend.
+    """
+    path = f"{new_work_dir(spark, 'portfolio_budget_plan')}/plan"
+    with work_tables(spark):
+        materialize(portfolio_plan(cut_lineage(response_curves(spark, base), "curves")), path)
+    return spark.read.parquet(path)
+
+
 def budget_scenarios(spark: SparkSession, base: str) -> DataFrame:
     """Reallocation at 80%, 100% and 120% of each brand's current media budget."""
     alloc = allocations(response_curves(spark, base), SCENARIO_RATIOS)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixweek.config import CHANNEL_TERMS, new_work_dir
-from mixweek.functions.dates import in_span
+from mixweek.functions.dates import in_span, is_monday
 from mixweek.functions.numbers import safe_ratio
 from mixweek.operators import attribution
-from mixweek.plans import model
+from mixweek.plans import model, stack
 from mixweek.plans.media import lookup
 from mixweek.sources import load, materialize
 
@@ -27,6 +27,18 @@ TERM_GROUPS = {
 }
 CHANNELS = list(CHANNEL_TERMS.values())
 
+#: Weekly table column that holds what was delivered for each channel and campaign. Channels
+#: without campaigns (None) are compared as a whole.
+DELIVERED = {
+    ("National TV", None): "national_tv_grp", ("Magazine", None): "magazine_grp", ("Wechat", None): "wechat",
+    ("Paid Search", "Always On"): "search_always_on_clicks", ("Paid Search", "Website"): "search_website_clicks",
+    ("Paid Search", "Branding"): "search_branding_clicks",
+    ("Display", "Always On"): "display_always_on_impressions", ("Display", "Website"): "display_website_impressions",
+    ("Display", "Branding"): "display_branding_impressions", ("Display", "Holiday"): "display_holiday_impressions",
+    ("Facebook", "Branding"): "facebook_branding_impressions", ("Facebook", "Holiday"): "facebook_holiday_impressions",
+    ("Facebook", "Other"): "facebook_other_impressions",
+}
+
 
 def contributions(spark: SparkSession, base: str) -> DataFrame:
     """Weekly contributions of every model term, per brand."""
@@ -195,3 +207,42 @@ def campaign_peer_average(spark: SparkSession, base: str) -> DataFrame:
     out = attribution.peer_average(campaign_scorecard(spark, base), "efficiency", ["brand", "channel"],
                                    "peer_avg_efficiency", "above_average")
     return out.select("brand", "channel", "campaign", "efficiency", "peer_avg_efficiency", "above_average")
+
+
+def delivery_audit(spend: DataFrame, delivered: list[DataFrame]) -> DataFrame:
+    """Billed and delivered activity per brand, year, channel and campaign.
+
+    ``delivered`` are weekly tables by brand and week that hold columns of
+    ``DELIVERED``. Both sides are reduced to long rows and added up together,
+    so that nothing is joined and activity missing on one side stays visible.
+    """
+    whole = [channel for channel, campaign in DELIVERED if campaign is None]
+    campaign = F.when(~F.col("channel").isin(whole), F.col("campaign"))
+    named = F.struct("channel", "campaign").isin(
+        [F.struct(F.lit(a).alias("channel"), F.lit(b).alias("campaign")) for a, b in DELIVERED if b])
+    money = "decimal(28,2)"
+    rows = spend.where(F.col("channel").isin(whole) | named).select(
+        "brand", F.col("period").alias("week"), "channel", campaign.alias("campaign"),
+        F.col("activity").cast("double").alias("billed"), F.lit(None).cast("double").alias("delivered"),
+        F.col("spend").alias("spend"), F.lit(True).alias("is_billed"))
+    for table in delivered:
+        parts = [F.struct(F.lit(a).alias("channel"), F.lit(b).cast("string").alias("campaign"),
+                          F.col(column).cast("double").alias("delivered"))
+                 for (a, b), column in DELIVERED.items() if column in table.columns]
+        rows = rows.unionByName(
+            table.where(is_monday("week")).select("brand", "week", F.inline(F.array(*parts)))
+            .withColumn("is_billed", F.lit(False)), allowMissingColumns=True)
+    sums = rows.where(in_span("week")).groupBy("brand", F.year("week").alias("year"), "channel", "campaign").agg(
+        F.coalesce(F.sum("billed"), F.lit(0.0)).alias("billed_activity"),
+        F.coalesce(F.sum("delivered"), F.lit(0.0)).alias("delivered_activity"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast(money).alias("spend"), F.max("is_billed").alias("is_billed"))
+    return sums.where(F.col("is_billed") | (F.col("delivered_activity") > 0)).select(
+        "brand", "year", "channel", "campaign", "billed_activity", "delivered_activity",
+        safe_ratio(F.col("delivered_activity"), F.col("billed_activity")).alias("delivery_ratio"), "spend")
+
+
+def media_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Check the media activity that brands pay for against what the feeds delivered."""
+    feeds = stack.weekly_sources(spark, base)
+    return delivery_audit(load(spark, base, "media_spend"),
+                          [feeds[name] for name in ("ratings", "search", "display", "social", "messaging")])

@@ -18,7 +18,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixweek.config import cut_lineage, new_work_dir, work_tables
+from mixweek.config import SPAN_END, cut_lineage, new_work_dir, work_tables
+from mixweek.functions.dates import add_weeks
 from mixweek.functions.numbers import round_half_away, safe_ratio
 from mixweek.operators import regression
 from mixweek.plans import media, stack
@@ -161,6 +162,31 @@ def transformed_stack(st: DataFrame) -> DataFrame:
     return st.drop(*media.MEDIA_VARIABLES).join(wide, ["brand", "week"], "left")
 
 
+def continued_stack(st: DataFrame, weeks: int = 52) -> DataFrame:
+    """The stack and the ``weeks`` after it, without sales: the last year's media, events and holidays again.
+
+    Consumer confidence stays at each brand's last known value.
+    """
+    series = Window.partitionBy("brand").orderBy("week").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    ahead = (st.withColumn("cci", F.last("cci", ignorenulls=True).over(series))
+             .where(F.col("week") > F.lit(SPAN_END - _dt.timedelta(weeks=weeks)))
+             .withColumns({"week": add_weeks("week", weeks), "sales": F.lit(None).cast(st.schema["sales"].dataType)}))
+    return st.unionByName(ahead)
+
+
+def next_year_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each brand's weekly sales in the year after the data if it repeats its last media plan.
+
+    The model on transformed media learns from the whole span. Media are
+    transformed over the continued series, so late advertising acts on.
+    """
+    st = transformed_stack(continued_stack(cut_lineage(stack.weekly_stack(spark, base))))
+    out = regression.forecast_models(model_input(st), ["brand"], "week", "sales", TERMS,
+                                     SPAN_END + _dt.timedelta(weeks=1))
+    return out.select("brand", "week", "predicted_sales", "std_error")
+
+
 def model_fit_transformed(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the coefficients of the regression on transformed media, per brand."""
     with work_tables(spark):

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from mixweek.plans import (calendar, feeds, feeds_sql, media, media_sql, sales, sales_sql, stack,
-                           stack_sql)
+from mixweek.plans import (calendar, channels, channels_sql, feeds, feeds_sql, media, media_sql, sales,
+                           sales_sql, stack, stack_sql)
 from mixweek.streaming import sales_sql as stream_sql
 from tests import oracle
 
@@ -50,6 +50,7 @@ CASES = [
     (stack.weekly_stack_inner, stack_sql.WEEKLY_STACK_INNER_SQL, ["brand", "week"]),
     (stack.stack_coverage, stack_sql.STACK_COVERAGE_SQL, ["brand", "source"]),
     (stack.event_overlay, stack_sql.EVENT_OVERLAY_SQL, ["brand", "week", "driver"]),
+    (channels.media_delivery_audit, channels_sql.MEDIA_DELIVERY_AUDIT_SQL, ["brand", "year", "channel", "campaign"]),
     (media.media_lag, media_sql.MEDIA_LAG_SQL, ["brand", "channel", "week"]),
     (media.media_decay, media_sql.MEDIA_DECAY_SQL, ["brand", "channel", "week"]),
     (media.media_saturation, media_sql.MEDIA_SATURATION_SQL, ["brand", "channel", "week"]),
