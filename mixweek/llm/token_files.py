@@ -25,62 +25,70 @@ from mixweek.llm.tokens import ChunkEncoder, Definition, read_definition, tokeni
 
 #: Tokens gathered before a shard is closed; one longer document makes a longer shard.
 SHARD_TOKENS = 1 << 21
-#: Replacement passes, new symbols per pass, and the fewest occurrences worth a rule.
-PASSES, RULES_PER_PASS, LEAST_COUNT = 3, 5000, 8
+#: The most new symbols that one pass over a shard makes, and the fewest occurrences worth a rule.
+RULES_PER_PASS, LEAST_COUNT = 10_000, 8
 SLOT_BITS = 18
 
-SHARD_SCHEMA = ("shard long, n_tokens long, first_symbol long, width int, doc_ids binary, "
+SHARD_SCHEMA = ("shard long, n_tokens long, width int, alphabet binary, doc_ids binary, "
                 "null_ids binary, doc_lengths binary, rules binary, rule_lengths binary, symbols binary")
 
 
 def find(chosen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key its place in ``chosen``, and whether it is there. Of chosen keys that share a
     slot of the lookup table, one is found."""
-    slot = lambda k: (k.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+    slot = lambda k: (k.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
     table = np.zeros(1 << SLOT_BITS, np.int32)
     table[slot(chosen)] = np.arange(len(chosen))
     place = table[slot(keys)]
     return place, chosen[place] == keys
 
 
-def compress(ids: np.ndarray, end_id: int, passes: int = PASSES, per_pass: int = RULES_PER_PASS,
-             least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs by new symbols.
+def compress(ids: np.ndarray, end_id: int, per_pass: int = RULES_PER_PASS,
+             least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Replace frequent pairs by new symbols until no pair occurs ``least`` times.
 
-    Returns the first new symbol, each rule's pair, each rule's expansion
-    length, and the remaining sequence.
+    Returns the alphabet (the ids that occur; symbols below its length are
+    places in it), each rule's pair, each rule's expansion length, and the
+    remaining sequence. Every rule is used.
     """
-    seq = ids.astype(np.int64)
-    first = int(seq.max(initial=end_id)) + 1
-    pairs, lengths = [np.zeros((0, 2), np.int64)], np.ones(first, np.int64)
-    for _ in range(passes):
-        if len(seq) < 2:
-            break
+    present = np.bincount(ids, minlength=end_id + 1) > 0
+    alphabet = np.flatnonzero(present)
+    # Symbols start at 0, so that a shard's symbols and rules fit in two bytes each.
+    seq = (np.cumsum(present) - 1)[ids]
+    end = int(np.searchsorted(alphabet, end_id)) if present[end_id] else -1
+    pairs, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(alphabet), np.int64)
+    while len(seq) > 1:
         size = len(lengths)
-        keys = seq[:-1] * size + seq[1:]
-        keys[(seq[:-1] == end_id) | (seq[1:] == end_id)] = -1
+        kind = np.uint32 if size < 1 << 16 else np.uint64
+        no_pair = np.iinfo(kind).max
+        keys = (seq[:-1] * size + seq[1:]).astype(kind)
+        ends = np.flatnonzero(seq == end)
+        keys[ends[ends < len(keys)]] = no_pair
+        keys[ends[ends > 0] - 1] = no_pair
         ranked = np.sort(keys)
         starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
         counts = np.diff(np.append(starts, len(ranked)))
-        often = (counts >= least) & (ranked[starts] >= 0)
+        often = (counts >= least) & (ranked[starts] != no_pair)
         found, counts = ranked[starts[often]], counts[often]
         if not len(found):
             break
-        chosen = np.sort(found[np.lexsort((found, -counts))[:per_pass]])
+        chosen = np.sort(found[np.argsort(-counts, kind="stable")[:per_pass]])
         rule, hit = find(chosen, keys)
         # Of overlapping pairs in a run, every second one is replaced.
         places = np.flatnonzero(hit)
         begins = np.concatenate(([True], np.diff(places) != 1))
         run_start = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
         places = places[(np.arange(len(places)) - run_start) % 2 == 0]
-        seq[places] = size + rule[places]
+        # Pairs that others left no place for get no rule now; a later pass may choose them.
+        used = np.bincount(rule[places], minlength=len(chosen)) > 0
+        seq[places] = size + (np.cumsum(used) - 1)[rule[places]]
         keep = np.ones(len(seq), bool)
         keep[places + 1] = False
         seq = seq[keep]
-        pair = np.stack((chosen // size, chosen % size), 1)
+        pair = np.stack(np.divmod(chosen[used].astype(np.int64), size), 1)
         pairs.append(pair)
         lengths = np.concatenate((lengths, lengths[pair].sum(1)))
-    return first, np.concatenate(pairs), lengths[first:], seq
+    return alphabet, np.concatenate(pairs), lengths[len(alphabet):], seq
 
 
 def expand(seq: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
@@ -101,7 +109,8 @@ class Shard:
 
     def __init__(self, row: dict):
         kind = f"<u{row['width']}"
-        self.first = row["first_symbol"]
+        self.alphabet = np.frombuffer(row["alphabet"], "<u4")
+        self.first = len(self.alphabet)
         self.rules = np.frombuffer(row["rules"], kind).reshape(-1, 2).astype(np.int64)
         self.lengths = np.frombuffer(row["rule_lengths"], "<u4")
         self.symbols = np.frombuffer(row["symbols"], kind).astype(np.int64)
@@ -111,7 +120,7 @@ class Shard:
         self.doc_lengths = np.frombuffer(row["doc_lengths"], "<i8")
 
     def all_ids(self) -> np.ndarray:
-        return expand(self.symbols, self.first, self.rules).astype("<u4")
+        return self.alphabet[expand(self.symbols, self.first, self.rules)]
 
     def ids_between(self, start: int, stop: int) -> np.ndarray:
         """Ids at places ``start`` to ``stop`` (exclusive), expanding only what covers them."""
@@ -122,14 +131,14 @@ class Shard:
         low = int(np.searchsorted(ends, start, side="right"))
         high = int(np.searchsorted(ends, stop, side="left")) + 1
         before = int(ends[low - 1]) if low else 0
-        return expand(self.symbols[low:high], self.first, self.rules)[start - before:stop - before].astype("<u4")
+        return self.alphabet[expand(self.symbols[low:high], self.first, self.rules)[start - before:stop - before]]
 
 
 def pack_shard(shard: int, doc_ids: list, encoded: list[bytes], end_id: int) -> dict:
     lengths = np.array([len(e) // 4 for e in encoded], "<i8")
-    first, rules, rule_lengths, seq = compress(np.frombuffer(b"".join(encoded), "<u4"), end_id)
-    width = 2 if first + len(rules) <= 1 << 16 else 4
-    return {"shard": shard, "n_tokens": int(lengths.sum()), "first_symbol": first, "width": width,
+    alphabet, rules, rule_lengths, seq = compress(np.frombuffer(b"".join(encoded), "<u4"), end_id)
+    width = 2 if len(alphabet) + len(rules) <= 1 << 16 else 4
+    return {"shard": shard, "n_tokens": int(lengths.sum()), "width": width, "alphabet": alphabet.astype("<u4").tobytes(),
             "doc_ids": np.array([d or 0 for d in doc_ids], "<i8").tobytes(),
             "null_ids": np.array([d is None for d in doc_ids], bool).tobytes(),
             "doc_lengths": lengths.tobytes(), "rules": rules.astype(f"<u{width}").tobytes(),
@@ -202,9 +211,9 @@ def read_token_files(spark: SparkSession, path: str, **values: F.Column) -> Data
         "doc_id", (F.col("offset") + F.col("place")).alias("start"), "n_tokens", *wanted)
 
 
-_ARROW = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("first_symbol", pa.int64()),
-                    ("width", pa.int32()), *((name, pa.binary()) for name in (
-                        "doc_ids", "null_ids", "doc_lengths", "rules", "rule_lengths", "symbols"))])
+_ARROW = pa.schema([("shard", pa.int64()), ("n_tokens", pa.int64()), ("width", pa.int32()),
+                    *((name, pa.binary()) for name in (
+                        "alphabet", "doc_ids", "null_ids", "doc_lengths", "rules", "rule_lengths", "symbols"))])
 _DECODED = pa.schema([("shard", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()),
                       ("n_tokens", pa.int64()), ("ids", pa.binary())])
 

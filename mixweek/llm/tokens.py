@@ -19,6 +19,7 @@ from typing import NamedTuple
 SPACES = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
           "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 #: Chunks that a worker process remembers, about 200 bytes each: the first ones for good, and
 #: later ones until there are as many again as RECENT.
@@ -63,7 +64,7 @@ class ChunkEncoder:
     def __init__(self, definition: Definition):
         self.cache: dict[str, bytes] = {}
         self.recent: list[str] = []
-        self.small_letters = False
+        self.small_letters = self.drops_spaces = False
         if definition.name.endswith(".tiktoken"):
             import tiktoken
             ranks = {base64.b64decode(word): int(rank)
@@ -79,6 +80,9 @@ class ChunkEncoder:
             self.small_letters = '"Lowercase"' in definition.content
             self.encode_all = lambda chunks: [
                 found.ids for found in coder.encode_batch_fast(chunks, add_special_tokens=False)]
+        # Some vocabularies leave no trace of white space, so that words alone are enough.
+        bare, *spaced = self.encode_all(["a", " a", "\n\t a "])
+        self.drops_spaces = all(ids == bare for ids in spaced)
 
     @classmethod
     def shared(cls, definition: Definition) -> ChunkEncoder:
@@ -92,15 +96,18 @@ class ChunkEncoder:
         text = text or ""
         if self.small_letters and "<|" not in text:
             text = text.encode().lower().decode()  # A-Z only, so that more chunks are equal
-        chunks = CHUNKS.findall(text)
+        # Python's own split also takes the four separators from FS to US for white space.
+        plain = self.drops_spaces and not SEPARATORS.search(text)
+        chunks = text.split() if plain else CHUNKS.findall(text)
         if len(self.recent) > RECENT:
             for chunk in self.recent:
                 self.cache.pop(chunk, None)
             self.recent = []
-        missing = set(chunks).difference(self.cache)
-        if missing:
-            self._learn(missing)
-        return b"".join(map(self.cache.__getitem__, chunks))
+        found = list(map(self.cache.get, chunks))
+        if None in found:
+            self._learn({chunk for chunk, ids in zip(chunks, found) if ids is None})
+            found = map(self.cache.__getitem__, chunks)
+        return b"".join(found)
 
     def _learn(self, missing: set[str]) -> None:
         before = len(self.cache)

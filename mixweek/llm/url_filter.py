@@ -4,12 +4,17 @@ The list is a cascade of Bloom filters. The first encodes the listed keys; the
 second encodes the other keys of the corpus that pass the first by mistake; the
 third the listed keys that pass the second by mistake, and so on until no
 mistake is left. Over the keys that it was built for, the cascade answers
-exactly, without a join and in a few bits per listed key.
+exactly, without a join and in a few bits per listed key. Long lists are split
+by a hash of the key, each part with a cascade of its own.
+
+The list of the job on a whole table holds hosts that are blocked for their name
+and hosts with many pages of noise, which no address reveals.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +25,17 @@ from mixweek import config
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Bits per key and probes of each level, and the largest level sent to the tasks, in 64-bit words (8 MB).
+#: Bits per key and probes of each level, and the size that a cascade's first level is split to keep, in 64-bit
+#: words (8 MB).
 BITS_PER_KEY, PROBES, MOST_WORDS = 10, 5, 1 << 20
 
 #: Words between hyphens or dots that mark a host as advertising, gambling or drug selling.
 BLOCKED_WORDS = ("ads", "bets", "casino", "pills")
 
+#: Runs of symbols in a page's source. A page is noise if a quarter of its words come with one, and a host is
+#: blocked if one page in twenty is noise.
+SYMBOLS, NOISY_WORDS, NOISY_PAGES = r"[#$%*=~|]{3,}|(?:&amp;){3,}", 0.25, 0.05
+
 
 class Rule(NamedTuple):
     """Block or allow a host with its subdomains, for paths that start with ``path``."""
@@ -69,24 +79,19 @@ class Cascade:
         self.levels = levels
 
     @classmethod
-    def build(cls, keys: DataFrame, most_words: int = MOST_WORDS) -> Cascade | None:
-        """Build from all keys of a corpus: ``key`` (distinct, not null) and ``listed`` (boolean).
-
-        Returns None if a level would exceed ``most_words``; join on the list then.
-        """
+    def build(cls, keys: DataFrame) -> Cascade:
+        """Build from all keys of a corpus: ``key`` (distinct, not null) and ``listed`` (boolean)."""
         spark, levels = keys.sparkSession, []
         inside, outside = keys.where("listed").select("key"), keys.where("not listed").select("key")
         while count := inside.count():
             words = max(1, math.ceil(count * BITS_PER_KEY / 64))
-            if words > most_words:
-                return None
             place = F.explode(F.array(*_places(F.col("key"), len(levels), words)))
             bits = (inside.select(place.alias("place"))
                     .select(F.expr("cast(place div 64 as long)").alias("word"),
                             F.expr("shiftleft(1L, cast(place % 64 as int))").alias("bits"))
                     .union(spark.range(words).select("id", F.lit(0).cast("long")))
                     .groupBy("word").agg(F.bit_or("bits").alias("bits")))
-            # One row of at most ``most_words`` numbers, whatever the size of the corpus.
+            # One row of numbers, a few bits for each key of this part of the list.
             row = config.cut_lineage(bits.agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("all"))
                                      .select(F.col("all.bits").alias("bits")), "level")
             levels.append((row, words))
@@ -111,12 +116,37 @@ class Cascade:
         return answer
 
 
+def mark_listed(rows: DataFrame, key: str, keys: DataFrame, out: str, most_words: int = MOST_WORDS) -> DataFrame:
+    """Add whether each row's key is listed. ``keys`` are as ``Cascade.build`` takes them and hold all keys of the rows.
+
+    Each part of a long list is a job of its own, so that tasks never hold
+    more than one part's filters.
+    """
+    listed = keys.where("listed").count()
+    parts = max(1, math.ceil(listed * BITS_PER_KEY / 64 / most_words))
+    part = lambda name, number: F.pmod(F.xxhash64(F.lit("part"), name), F.lit(parts)) == number
+    if parts == 1:
+        return rows.withColumn(out, Cascade.build(keys).contains(F.col(key)))
+    return reduce(DataFrame.unionByName, [config.cut_lineage(rows.where(part(key, number)).withColumn(
+        out, Cascade.build(keys.where(part("key", number))).contains(F.col(key))), "part") for number in range(parts)])
+
+
+def noisy_hosts(pages: DataFrame) -> DataFrame:
+    """Hosts of which many pages are noise: ordinary words buried in runs of symbols."""
+    html = F.coalesce("html", F.lit(""))
+    words = F.length(html) - F.length(F.replace(html, F.lit(" "))) + 1
+    noise = (F.regexp_count(html, F.lit(SYMBOLS)) >= NOISY_WORDS * words).cast("double")
+    return pages.groupBy(host_of(F.col("url")).alias("host")).agg(F.avg(noise).alias("noise")).where(
+        (F.col("noise") >= NOISY_PAGES) & (F.col("host") != "")).select("host")
+
+
 def blocked_host(host: Column, words: tuple[str, ...] = BLOCKED_WORDS) -> Column:
     """Whether one of the words between a host's hyphens and dots is blocked."""
     return F.arrays_overlap(F.split(host, "[-.]"), F.array(*map(F.lit, words)))
 
 
-def judge(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES,
+          most_words: int = MOST_WORDS) -> DataFrame:
     """Add host, path, rule and verdict to pages.
 
     The longest fitting rule decides; without one, hosts in ``listed`` (column
@@ -130,11 +160,7 @@ def judge(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES)
               .groupBy("key").agg(F.max("listed").alias("listed"), F.max("seen").alias("seen"))
               .where("seen").drop("seen"))
     keys = config.cut_lineage(marked, "hosts")
-    if cascade := Cascade.build(keys):
-        pages = pages.withColumn("_blocked", cascade.contains(F.col("host")))
-    else:
-        known = keys.where("listed").select(F.col("key").alias("host"), F.lit(True).alias("_blocked"))
-        pages = pages.join(known, "host", "left")
+    pages = mark_listed(pages, "host", keys, "_blocked", most_words)
     choice = longest_rule(F.col("host"), F.col("path"), rules)
     return pages.withColumn("_rule", choice).withColumns({
         "rule": F.col("_rule.rule"),
@@ -143,7 +169,8 @@ def judge(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's address, with the hosts that carry blocked words as the list."""
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    listed = pages.select(host_of(F.col("url")).alias("host")).where(blocked_host(F.col("host"))).distinct()
-    return judge(pages, listed).select("page_id", "host", "path", "rule", "verdict")
+    """The verdict on every page's address, with hosts listed for blocked words in their name or for noisy pages."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    named = pages.select(host_of(F.col("url")).alias("host")).where(blocked_host(F.col("host"))).distinct()
+    found = judge(pages.select("page_id", "url"), named.union(noisy_hosts(pages)))
+    return found.select("page_id", "host", "path", "rule", "verdict")

@@ -42,6 +42,19 @@ def test_shards_are_read_from_any_place():
         assert (shard.ids_between(start, stop) == ids[start:stop]).all()
 
 
+def test_no_frequent_pair_is_left_and_every_rule_is_used():
+    random = np.random.default_rng(8)
+    phrase = random.integers(10, 900, 300)
+    ids = np.concatenate([np.concatenate((phrase, random.integers(10, 60, 50), [1])) for _ in range(60)] + [[5] * 99])
+    alphabet, rules, lengths, seq = token_files.compress(ids, 1)
+    assert (alphabet[token_files.expand(seq, len(alphabet), rules)] == ids).all()
+    end = list(alphabet).index(1)
+    pairs, counts = np.unique(np.stack((seq[:-1], seq[1:]), 1), axis=0, return_counts=True)
+    assert counts[(pairs != end).all(1)].max() < token_files.LEAST_COUNT
+    used = set(seq.tolist()) | set(rules.ravel().tolist())
+    assert used.issuperset(range(len(alphabet), len(alphabet) + len(rules))) and lengths.max() >= 300
+
+
 def test_packing_keeps_every_token_within_every_limit(spark, odd_texts, no_texts, tokenizers):
     pieces = packing.cut_documents(odd_texts, f"{tokenizers}/byte_bpe_50k.tiktoken", longest=256)
     limits = packing.Limits(tokens=256, documents=3, attention=256 * 256)
