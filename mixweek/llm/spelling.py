@@ -7,9 +7,9 @@ allowed. It runs on an FM-index of the delimited vocabulary, where all words
 that continue a match are an interval of suffix ranks. An index of the words
 read backwards serves the matches that start at a word's beginning.
 
-Words with one unchanged half have their first or last three letters in common.
-Spark brings these together, so that each index covers a bounded part of the
-vocabulary.
+Spark brings the words together that have such a half in common, so that each
+index covers a bounded part of the vocabulary, and only words that may be near
+one of its own are looked up in it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from mixweek import config
 
-#: Letters that a word has at least, and letters that two words with an unchanged half share at its end.
-LEAST_LETTERS, SHARED_LETTERS = 7, 3
+#: Letters that a word has at least.
+LEAST_LETTERS = 7
 #: Words in one index.
 BLOCK_WORDS = 20_000
 #: Distinct words that a task counts before it passes them on.
@@ -150,40 +150,55 @@ def one_error(index: SuffixRanks, words: list[str], exact: np.ndarray, known: np
 
 
 def near_words(rows: pd.DataFrame, backwards: bool) -> pd.DataFrame:
-    """For each word of a block: how many near words the block's index has, and the most frequent of them."""
-    rows = rows.groupby("word", as_index=False).agg({"n": "first", "indexed": "max"})
+    """For each looked-up word of a block: how many near words the block's index has, and the most frequent of them."""
+    wanted, own = rows[~rows["indexed"]], rows[rows["indexed"]].drop_duplicates("word")
+    if wanted.empty or own.empty:
+        return pd.DataFrame(columns=["word", "n_near", "form_n", "form"], dtype=object)
     turn = (lambda w: w[::-1]) if backwards else (lambda w: w)
-    words = [turn(w) for w in rows["word"]]
-    listed = sorted((turn(w), n) for w, n, own in zip(rows["word"], rows["n"], rows["indexed"]) if own)
-    if not listed:
-        return pd.DataFrame({"word": [], "n_near": [], "form_n": [], "form": []})
+    words = [turn(w) for w in wanted["word"]]
+    listed = sorted((turn(w), n) for w, n in zip(own["word"], own["n"]))
     sizes = np.array([len(w) for w in words], np.int64)
     # Of an odd number of letters, the second half has one more.
     exact = sizes // 2 if backwards else sizes - sizes // 2
-    a, b = one_error(SuffixRanks([w for w, _ in listed]), words, exact, rows["indexed"].to_numpy(int))
-    found = pd.DataFrame({"word": rows["word"].to_numpy()[a], "form": [turn(listed[k][0]) for k in b],
+    a, b = one_error(SuffixRanks([w for w, _ in listed]), words, exact, wanted["word"].isin(own["word"]).to_numpy(int))
+    found = pd.DataFrame({"word": wanted["word"].to_numpy()[a], "form": [turn(listed[k][0]) for k in b],
                           "form_n": np.array([n for _, n in listed], np.int64)[b]})
     if backwards:
         # Words with both halves unchanged, but for a letter between them, are found from the end.
-        found = found[[not form.endswith(word[len(word) // 2:]) for word, form in zip(found["word"], found["form"])]]
+        found = found[np.array([not form.endswith(word[len(word) // 2:])
+                                for word, form in zip(found["word"], found["form"])], bool)]
     found = found.sort_values(["word", "form_n", "form"], ascending=[True, False, True])
     return found.groupby("word", as_index=False).agg(
         n_near=("form", "size"), form_n=("form_n", "first"), form=("form", "first")).astype({"word": object, "form": object})
 
 
 def search_side(words: DataFrame, backwards: bool) -> DataFrame:
-    """Near words with an unchanged second half, or first half (``backwards``), block by block."""
-    ending = F.left("word", F.lit(SHARED_LETTERS)) if backwards else F.right("word", F.lit(SHARED_LETTERS))
-    words = words.withColumn("ending", ending)
-    # A common ending gets several indexes, and its words are looked up in each of them.
-    sizes = words.groupBy("ending").agg(F.ceil(F.count("*") / BLOCK_WORDS).cast("int").alias("parts"))
-    # There are at most 90 letters, and so 729,000 endings.
-    placed = (words.join(F.broadcast(sizes), "ending").withColumn("part", F.explode(F.sequence(F.lit(1), F.col("parts"))))
-              .withColumn("indexed", F.pmod(F.xxhash64("word"), F.col("parts")) + 1 == F.col("part")))
-    blocks = -(-placed.count() // BLOCK_WORDS) or 1
-    block = F.pmod(F.xxhash64("ending", "part"), F.lit(blocks))
+    """Near words with an unchanged second half, or first half (``backwards``), block by block.
+
+    Each word is looked up once among the words that share this half.
+    """
+    end, size = F.left if backwards else F.right, F.char_length("word")
+    half = lambda letters: F.floor((letters + (0 if backwards else 1)) / 2).cast("int")
+    # Near words may have a letter more or less, and so a longer or shorter half.
+    halves = F.array_distinct(F.array(half(F.greatest(size - 1, F.lit(LEAST_LETTERS))), half(size), half(size + 1)))
+    keyed = words.select("word", "n", F.lit(True).alias("indexed"), F.explode(halves).alias("letters")).union(
+        words.select("word", "n", F.lit(False), half(size))).select(
+        "word", "n", "indexed", F.xxhash64(end("word", F.col("letters"))).alias("half"))
+    # A common half gets several indexes, and its words are looked up in each of them, also part by part.
+    common = config.cut_lineage(keyed.where("indexed").groupBy("half").agg(F.count("*").alias("size")).where(
+        F.col("size") > BLOCK_WORDS).select("half", F.ceil(F.col("size") / BLOCK_WORDS).cast("int").alias("parts")), "common")
+    blocks = 2 * words.count() // BLOCK_WORDS + 1
+    part = F.pmod(F.xxhash64("word"), F.col("parts")).cast("int")
+    placed = keyed.join(F.broadcast(common), "half", "left").select(
+        "*", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("other")).select(
+        "word", "n", "indexed",
+        F.when(F.col("parts").isNull(), F.pmod("half", F.lit(blocks))).otherwise(F.col("half")).alias("block"),
+        F.when(F.col("indexed"), part).when(F.col("parts") > 1, F.col("other")).alias("index_part"),
+        F.when(~F.col("indexed"), part).when(F.col("parts") > 1, F.col("other")).alias("word_part"))
     # Blocks are small but take long, so that Spark must not put many into one task.
-    return placed.select("word", "n", "indexed", block.alias("block")).repartition(blocks, "block").groupBy("block").applyInPandas(
+    tasks = blocks + (common.agg(F.sum(F.col("parts") * F.col("parts"))).first()[0] or 0)
+    key = ["block", "index_part", "word_part"]
+    return placed.repartition(tasks, *key).groupBy(*key).applyInPandas(
         lambda rows: near_words(rows, backwards), "word string, n_near long, form_n long, form string")
 
 

@@ -69,6 +69,28 @@ def test_variants_equal_a_comparison_of_all_words(spark, monkeypatch, block):
     assert found_in(table) == expected
 
 
+def test_blocks_stay_small_when_most_words_begin_alike(spark, monkeypatch):
+    chance, near_words, most = random.Random(5), spelling.near_words, 600
+    # Made up for the test: 3,000 words with one beginning, half of them with six letters in common.
+    words = {"and" + chance.choice(["", "ers"]) + "".join(chance.choice("abcdeo") for _ in range(6)) for _ in range(3000)}
+    texts = [" ".join(sorted(words))] * 2
+
+    def checked(rows, backwards):
+        assert len(rows) <= most, f"{len(rows)} words in one block"
+        return near_words(rows, backwards)
+
+    monkeypatch.setattr(spelling, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(spelling, "near_words", checked)
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert found_in(table) == by_comparison(texts)
+
+
+def test_words_without_near_words(spark):
+    texts = ["nothing resembles anything"] * 2
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert found_in(table) == by_comparison(texts)
+
+
 def test_no_words(spark):
     table = spark.createDataFrame([(None,), ("a few words",)], "text string")
     assert found_in(table) == [] and found_in(table.limit(0)) == []
