@@ -83,10 +83,12 @@ def typed_rows(rows: DataFrame, schema: StructType) -> DataFrame:
         value = to_type(text, field.dataType)
         columns.append(value.alias(field.name))
         if not isinstance(field.dataType, StringType):
-            problem = F.coalesce(problem, F.when(is_filled(text) & value.isNull(), F.concat(
+            problem = F.coalesce(problem, F.when(value.isNull() & is_filled(text), F.concat(
                 F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)))
     everything = F.to_csv(F.struct(*[f"`{c}`" for c in rows.columns if c not in (LINE, FILE)]))
-    return rows.select(*columns, problem.alias(PROBLEM), F.coalesce(LINE, everything).alias(LINE), FILE)
+    # Only rows that can't be read are written as a line again.
+    line = F.when(problem.isNotNull(), F.coalesce(LINE, everything))
+    return rows.select(*columns, problem.alias(PROBLEM), line.alias(LINE), FILE)
 
 
 def load_export(spark: SparkSession, path: str, schema: StructType, table: str) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +99,7 @@ def load_export(spark: SparkSession, path: str, schema: StructType, table: str)
     """
     rows = typed_rows(read_text(spark, path), schema)
     aside = F.col(PROBLEM).isNotNull()
-    materialize(rows.withColumns({LINE: F.when(aside, F.col(LINE)), "set_aside": aside}), table, ["set_aside"])
+    materialize(rows.withColumn("set_aside", aside), table, ["set_aside"])
     notes = [StructField(n, StringType()) for n in (PROBLEM, LINE, FILE)]
     stored = spark.read.schema(StructType([*schema.fields, *notes, StructField("set_aside", BooleanType())])).parquet(table)
     return stored.where(~F.col("set_aside")).select(*schema.names), stored.where("set_aside").select(

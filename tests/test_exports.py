@@ -36,6 +36,12 @@ def write(folder, **parts: str) -> str:
     return str(folder / "export")
 
 
+def test_only_unreadable_rows_are_written_as_lines_again(spark, schema, folder):
+    path = write(folder, a=HEADER + GOOD + "soon,Troy,1,$1.00,1,1,,\n")
+    rows = exports.typed_rows(exports.read_text(spark, path), schema).select("place", "_line").collect()
+    assert len(rows) == 5 and [r.place for r in rows if r._line is not None] == ["Troy"]
+
+
 def test_rows_are_typed_and_blank_rows_left_out(spark, schema, folder):
     path = write(folder, a=HEADER + GOOD + BLANK, b=HEADER + BLANK)
     rows, aside = exports.load_export(spark, path, schema, f"{folder}/table")
