@@ -33,14 +33,11 @@ SHARD_SCHEMA = ("shard long, n_tokens long, width int, alphabet binary, doc_ids
                 "null_ids binary, doc_lengths binary, rules binary, rule_lengths binary, symbols binary")
 
 
-def find(chosen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key its place in ``chosen``, and whether it is there. Of chosen keys that share a
-    slot of the lookup table, one is found."""
-    slot = lambda k: (k.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
-    table = np.zeros(1 << SLOT_BITS, np.int32)
-    table[slot(chosen)] = np.arange(len(chosen))
-    place = table[slot(keys)]
-    return place, chosen[place] == keys
+def slots(keys: np.ndarray) -> np.ndarray:
+    """Each key's place in a lookup table of 2 ** SLOT_BITS places."""
+    bits = keys.itemsize * 8
+    factor, shift = keys.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits | 1), keys.dtype.type(bits - SLOT_BITS)
+    return (keys * factor >> shift).astype(np.intp)
 
 
 def compress(ids: np.ndarray, end_id: int, per_pass: int = RULES_PER_PASS,
@@ -54,41 +51,46 @@ def compress(ids: np.ndarray, end_id: int, per_pass: int = RULES_PER_PASS,
     present = np.bincount(ids, minlength=end_id + 1) > 0
     alphabet = np.flatnonzero(present)
     # Symbols start at 0, so that a shard's symbols and rules fit in two bytes each.
-    seq = (np.cumsum(present) - 1)[ids]
     end = int(np.searchsorted(alphabet, end_id)) if present[end_id] else -1
+    seq = np.append((np.cumsum(present) - 1)[ids], end)
+    # Where a frequent pair may begin. A rare pair stays rare, so that only new symbols open a place again.
+    live = seq != end
+    live[:-1] &= live[1:]
     pairs, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(alphabet), np.int64)
-    while len(seq) > 1:
+    while len(at := np.flatnonzero(live)):
         size = len(lengths)
-        kind = np.uint32 if size < 1 << 16 else np.uint64
-        no_pair = np.iinfo(kind).max
-        keys = (seq[:-1] * size + seq[1:]).astype(kind)
-        ends = np.flatnonzero(seq == end)
-        keys[ends[ends < len(keys)]] = no_pair
-        keys[ends[ends > 0] - 1] = no_pair
+        keys = (seq[at] * size + seq[at + 1]).astype(np.uint32 if size < 1 << 16 else np.uint64)
         ranked = np.sort(keys)
         starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
         counts = np.diff(np.append(starts, len(ranked)))
-        often = (counts >= least) & (ranked[starts] != no_pair)
+        often = counts >= least
         found, counts = ranked[starts[often]], counts[often]
         if not len(found):
             break
         chosen = np.sort(found[np.argsort(-counts, kind="stable")[:per_pass]])
-        rule, hit = find(chosen, keys)
+        # Of chosen pairs that share a slot, one is found now; a later pass may choose the others.
+        slot, table, frequent = slots(keys), np.zeros(1 << SLOT_BITS, np.int32), np.zeros(1 << SLOT_BITS, bool)
+        table[slots(chosen)] = np.arange(len(chosen))
+        frequent[slots(found)] = True
+        live[at] = frequent[slot]
+        rule = table[slot]
+        hit = np.flatnonzero(chosen[rule] == keys)
         # Of overlapping pairs in a run, every second one is replaced.
-        places = np.flatnonzero(hit)
-        begins = np.concatenate(([True], np.diff(places) != 1))
-        run_start = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
-        places = places[(np.arange(len(places)) - run_start) % 2 == 0]
+        begins = np.concatenate(([True], np.diff(at[hit]) != 1))
+        run_start = np.maximum.accumulate(np.where(begins, np.arange(len(hit)), 0))
+        hit = hit[((np.arange(len(hit)) - run_start) & 1) == 0]
+        places, rule = at[hit], rule[hit]
         # Pairs that others left no place for get no rule now; a later pass may choose them.
-        used = np.bincount(rule[places], minlength=len(chosen)) > 0
-        seq[places] = size + (np.cumsum(used) - 1)[rule[places]]
+        used = np.bincount(rule, minlength=len(chosen)) > 0
+        seq[places] = size + (np.cumsum(used) - 1)[rule]
+        live[places], live[places - 1] = seq[places + 2] != end, seq[places - 1] != end
         keep = np.ones(len(seq), bool)
         keep[places + 1] = False
-        seq = seq[keep]
+        seq, live = seq[keep], live[keep]
         pair = np.stack(np.divmod(chosen[used].astype(np.int64), size), 1)
         pairs.append(pair)
         lengths = np.concatenate((lengths, lengths[pair].sum(1)))
-    return alphabet, np.concatenate(pairs), lengths[len(alphabet):], seq
+    return alphabet, np.concatenate(pairs), lengths[len(alphabet):], seq[:-1]
 
 
 def expand(seq: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
@@ -120,7 +122,12 @@ class Shard:
         self.doc_lengths = np.frombuffer(row["doc_lengths"], "<i8")
 
     def all_ids(self) -> np.ndarray:
-        return self.alphabet[expand(self.symbols, self.first, self.rules)]
+        """Every id of the shard: each rule is expanded once, and copied to all places of its symbol."""
+        expanded = self.alphabet[expand(np.arange(self.first + len(self.rules)), self.first, self.rules)]
+        sizes = np.concatenate((np.ones(self.first, np.int64), self.lengths))
+        counts = sizes[self.symbols]
+        shift = (np.cumsum(sizes) - sizes)[self.symbols] - (np.cumsum(counts) - counts)
+        return expanded[np.repeat(shift, counts) + np.arange(counts.sum())]
 
     def ids_between(self, start: int, stop: int) -> np.ndarray:
         """Ids at places ``start`` to ``stop`` (exclusive), expanding only what covers them."""

@@ -8,11 +8,13 @@ word after it). Words repeat, and most chunks are found in the cache.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import sys
 import types
 from array import array
+from collections.abc import Callable
 from typing import NamedTuple
 
 # The characters of Unicode's White_Space property, which tokenizers split on.
@@ -20,11 +22,18 @@ SPACES = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u20
           "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Words of small Latin letters, which no normalizer changes and no pattern for letters splits.
+LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+MARKS = ".,;:!?#$%*"
 
 #: Chunks that a worker process remembers, about 200 bytes each: the first ones for good, and
 #: later ones until there are as many again as RECENT.
 CACHE_SIZE, RECENT = 600_000, 200_000
 
+#: How word vocabularies split texts, and the normalizers that leave words of LETTERS alone.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+HARMLESS = [("NFC", None), ("Replace", {"Regex": r"\s+"}), ("Lowercase", None)]
+
 #: How byte-level vocabularies in rank files split texts before merging.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -78,8 +87,10 @@ class ChunkEncoder:
             from tokenizers import Tokenizer
             coder = Tokenizer.from_str(definition.content)
             self.small_letters = '"Lowercase"' in definition.content
-            self.encode_all = lambda chunks: [
+            encode = lambda chunks: [
                 found.ids for found in coder.encode_batch_fast(chunks, add_special_tokens=False)]
+            merge = letter_merger(coder, definition.content)
+            self.encode_all = encode if merge is None else lambda chunks: encode_mixed(chunks, merge, encode)
         # Some vocabularies leave no trace of white space, so that words alone are enough.
         bare, *spaced = self.encode_all(["a", " a", "\n\t a "])
         self.drops_spaces = all(ids == bare for ids in spaced)
@@ -111,17 +122,48 @@ class ChunkEncoder:
 
     def _learn(self, missing: set[str]) -> None:
         before = len(self.cache)
-        # A mark after a letter is always a token of its own, so that a word needs encoding once.
-        stems = {c: c[:-1] for c in missing if c[-1] in ".,;:!?" and c[-2:-1].isalpha()}
-        wanted = list({stems.get(c, c) for c in missing}.union(c[-1] for c in stems).difference(self.cache))
+        # Marks after a letter never share a token with it, so that a word needs encoding once.
+        stems = {c: stem for c in missing if c[-1] in MARKS and (stem := c.rstrip(MARKS))[-1:].isalpha()}
+        wanted = list({stems.get(c, c) for c in missing}.union(c[len(s):] for c, s in stems.items())
+                      .difference(self.cache))
         for chunk, ids in zip(wanted, self.encode_all(wanted)):
             self.cache[chunk] = array("I", ids).tobytes()
         for chunk, stem in stems.items():
-            self.cache[chunk] = self.cache[stem] + self.cache[chunk[-1]]
+            self.cache[chunk] = self.cache[stem] + self.cache[chunk[len(stem):]]
         if before >= CACHE_SIZE:
             self.recent += [*wanted, *stems]
 
 
+def letter_merger(coder, content: str) -> Callable[[str], list[int]] | None:
+    """A function for the ids of one word of ``LETTERS``, straight from the merges.
+
+    It saves the normalizers and patterns, which take most of a short word's
+    time. None if the tokenizer may treat such words in another way.
+    """
+    from tokenizers import pre_tokenizers
+    rules = json.loads(content)
+    normalizer, splitter = rules.get("normalizer") or {}, rules.get("pre_tokenizer") or {}
+    changes = [(n["type"], n.get("pattern")) for n in normalizer.get("normalizers", [normalizer]) if n]
+    steps = splitter.get("pretokenizers", [])
+    if not (all(c in HARMLESS for c in changes) and len(steps) == 2
+            and steps[0].get("pattern") == {"Regex": WORD_PATTERN} and steps[0]["behavior"] == "Removed"
+            and steps[0]["invert"] and steps[1]["type"] == "ByteLevel"
+            and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+            and not any(LETTERS.search(t["content"]) and "<|" not in t["content"] for t in rules["added_tokens"])):
+        return None
+    to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spelled = {k: to_bytes.pre_tokenize_str(chr(k))[0][0] for k in range(0xdf, 0x100)}
+    tokenize = coder.model.tokenize
+    return lambda word: [t.id for t in tokenize(word if word.isascii() else word.translate(spelled))]
+
+
+def encode_mixed(chunks: list[str], merge: Callable, encode: Callable) -> list[list[int]]:
+    """Ids of chunks: words of ``LETTERS`` by ``merge``, all others together by ``encode``."""
+    plain = list(map(LETTERS.fullmatch, chunks))
+    others = iter(encode([c for c, letters in zip(chunks, plain) if not letters]))
+    return [merge(c) if letters else next(others) for c, letters in zip(chunks, plain)]
+
+
 def read_definition(path: str) -> Definition:
     with open(path, encoding="utf-8") as file:
         return Definition(os.path.basename(path), file.read())

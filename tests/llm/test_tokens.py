@@ -7,7 +7,7 @@ import tempfile
 
 import numpy as np
 
-from mixweek.llm import packing, piece_spans, token_files
+from mixweek.llm import packing, piece_spans, token_files, tokens
 
 
 def library_ids(path: str, text: str | None) -> list[int]:
@@ -55,6 +55,19 @@ def test_no_frequent_pair_is_left_and_every_rule_is_used():
     assert used.issuperset(range(len(alphabet), len(alphabet) + len(rules))) and lengths.max() >= 300
 
 
+def test_plain_words_skip_the_patterns_and_keep_the_library_s_ids(tokenizers):
+    from tokenizers import Tokenizer
+    path = f"{tokenizers}/word_bpe_49k.json"
+    library, definition = Tokenizer.from_file(path), tokens.read_definition(path)
+    merge = tokens.letter_merger(library, definition.content)
+    for word in ("a", "weekly", "straße", "élèveÿ", "ñandú", "unseenwordwithmanyletters"):
+        assert merge(word) == library.encode(word, add_special_tokens=False).ids
+    text = "Weekly weekly.### straße,, don't a1b2 x_y?! \u0130stanbul e\u0301t\u00e9 \u00c9t\u00e9. ### ..."
+    assert np.frombuffer(tokens.ChunkEncoder(definition).encode(text), "<u4").tolist() == library_ids(path, text)
+    # Another splitting rule could treat plain words differently.
+    assert tokens.letter_merger(library, definition.content.replace('"Removed"', '"Isolated"')) is None
+
+
 def test_packing_keeps_every_token_within_every_limit(spark, odd_texts, no_texts, tokenizers):
     pieces = packing.cut_documents(odd_texts, f"{tokenizers}/byte_bpe_50k.tiktoken", longest=256)
     limits = packing.Limits(tokens=256, documents=3, attention=256 * 256)
