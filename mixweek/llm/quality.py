@@ -24,7 +24,7 @@ CHUNK, OVERLAP, WIDTH, STEP = 2048, 64, 8, 4
 #: Numbers that describe a byte, filters, and the longest distance at which repeats are seen.
 CHANNELS, FILTERS, LONGEST_REPEAT = 8, 32, 40
 #: Chunks scored at once, which bounds memory for texts of any length.
-CHUNKS_AT_ONCE = 256
+CHUNKS_AT_ONCE = 64
 
 
 def chunked(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
