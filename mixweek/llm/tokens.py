@@ -24,6 +24,7 @@ CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Words of small Latin letters, which no normalizer changes and no pattern for letters splits.
 LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+#: Marks that never share a token with a letter before them.
 MARKS = ".,;:!?#$%*"
 
 #: Chunks that a worker process remembers, about 200 bytes each: the first ones for good, and
